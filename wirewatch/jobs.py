@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirewatch.functions import dates, urls
-from wirewatch.plans import collection, reports
+from wirewatch.plans import collection, feed_analytics, keyword_analytics, reports, store_analytics
 from wirewatch.sources.tables import read_table
 
 
@@ -91,3 +91,218 @@ def insight_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 def digest_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the latest report that reach the digest stage."""
     return reports.digest_candidates(reports.latest_report(read_table(spark, base_dir, "weekly_reports")))
+
+
+# ------------------------------------------------------------ feed analytics
+
+
+def _entries(spark, base_dir):
+    return read_table(spark, base_dir, "feed_entries")
+
+
+def _keywords(spark, base_dir):
+    return read_table(spark, base_dir, "keywords")
+
+
+def _daily(spark, base_dir):
+    return read_table(spark, base_dir, "daily_articles")
+
+
+def _reports(spark, base_dir):
+    return read_table(spark, base_dir, "weekly_reports")
+
+
+def feed_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of feeds listing the same links, with Jaccard similarity."""
+    return feed_analytics.feed_overlap(_entries(spark, base_dir))
+
+
+def syndicated_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, entries whose link points to another host."""
+    return feed_analytics.syndicated_links(_entries(spark, base_dir))
+
+
+def title_edit_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links whose title changed between fetches."""
+    return feed_analytics.title_edit_history(_entries(spark, base_dir))
+
+
+def late_entry_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and fetch day, entries dropped as older than 48 hours."""
+    return feed_analytics.late_entry_report(_entries(spark, base_dir))
+
+
+def future_dated_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries dated after the moment they were fetched."""
+    return feed_analytics.future_dated_entries(_entries(spark, base_dir))
+
+
+def date_imputation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, how often the fetch time stood in for the publication time."""
+    return feed_analytics.date_imputation_report(_entries(spark, base_dir))
+
+
+def feed_registry_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feeds registered more than once under trivially different URLs."""
+    return feed_analytics.feed_registry_check(read_table(spark, base_dir, "feeds"))
+
+
+def feed_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and fetch day: fetches, entries, links, recent, relevant."""
+    return feed_analytics.feed_daily_volume(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+def feed_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, staleness of the newest dated entry at the latest fetch."""
+    return feed_analytics.feed_freshness(_entries(spark, base_dir))
+
+
+def publication_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, median gap between consecutive publication times."""
+    return feed_analytics.publication_cadence(_entries(spark, base_dir))
+
+
+def publication_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, exact statistics of the first-listing delay."""
+    return feed_analytics.publication_lag_stats(_entries(spark, base_dir))
+
+
+def approx_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, approximate median and p90 of the first-listing delay."""
+    return feed_analytics.approx_lag_percentiles(_entries(spark, base_dir))
+
+
+def hourly_publication_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and KST hour, distinct articles published."""
+    return feed_analytics.hourly_publication_profile(_entries(spark, base_dir))
+
+
+def summary_length_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, histogram of cleaned summary lengths."""
+    return feed_analytics.summary_length_profile(_entries(spark, base_dir))
+
+
+def empty_field_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, missing or empty fields."""
+    return feed_analytics.empty_field_report(_entries(spark, base_dir))
+
+
+def hangul_share_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, share of entries with Korean script."""
+    return feed_analytics.hangul_share_by_feed(_entries(spark, base_dir))
+
+
+def cross_feed_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links listed by several feeds, who was first and the spread."""
+    return feed_analytics.cross_feed_duplicates(_entries(spark, base_dir))
+
+
+def listing_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each article stays listed in its feed."""
+    return feed_analytics.listing_lifetime(_entries(spark, base_dir))
+
+
+def approx_distinct_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct links per feed and fetch day."""
+    return feed_analytics.approx_distinct_links(_entries(spark, base_dir))
+
+
+# --------------------------------------------------------- keyword analytics
+
+
+def keyword_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every keyword each feed entry matches."""
+    return keyword_analytics.keyword_matches(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+def keyword_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per collection day and keyword, matched stored articles."""
+    return keyword_analytics.keyword_daily_counts(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+def keyword_weekly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per keyword and week, matched articles and the weekly change."""
+    return keyword_analytics.keyword_weekly_trend(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+def keyword_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword pairs matched by the same stored article."""
+    return keyword_analytics.keyword_cooccurrence(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+def unmatched_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keywords that match no feed entry at all."""
+    return keyword_analytics.unmatched_keywords(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+def keyword_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First matching entry and total matches per keyword."""
+    return keyword_analytics.keyword_first_seen(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+def feed_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed by keyword match counts."""
+    return keyword_analytics.feed_keyword_counts(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+def keyword_list_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword entries grouped by width-, case- and space-folded form."""
+    return keyword_analytics.keyword_list_cleanup(_keywords(spark, base_dir))
+
+
+def approx_top_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten keywords by matched stored articles."""
+    return keyword_analytics.approx_top_keywords(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+def keyword_lang_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per collection day, articles matching Hangul, Latin, both or no keywords."""
+    return keyword_analytics.keyword_lang_share(_daily(spark, base_dir), _keywords(spark, base_dir))
+
+
+# ----------------------------------------------------------- store analytics
+
+
+def domestic_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per collection day, distinct articles from domestic feeds."""
+    return store_analytics.domestic_share_daily(_daily(spark, base_dir))
+
+
+def daily_store_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rows breaking the store's format rules."""
+    return store_analytics.daily_store_validation(_daily(spark, base_dir))
+
+
+def daily_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The store with one row per day, title and link."""
+    return store_analytics.daily_store_compaction(_daily(spark, base_dir))
+
+
+def dedup_savings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: exact repeats, key duplicates and keys seen before."""
+    return store_analytics.dedup_savings(_daily(spark, base_dir))
+
+
+def title_link_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links stored under several titles."""
+    return store_analytics.title_link_conflicts(_daily(spark, base_dir))
+
+
+def story_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last collection of every stored article key."""
+    return store_analytics.story_first_seen(_daily(spark, base_dir))
+
+
+def report_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Articles entering and leaving the rolling weekly report."""
+    return store_analytics.report_churn(_daily(spark, base_dir))
+
+
+def report_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stored report, articles and share by source feed."""
+    return store_analytics.report_source_mix(_reports(spark, base_dir))
+
+
+def weekly_report_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality figures per stored weekly report file."""
+    return store_analytics.weekly_report_stats(_reports(spark, base_dir))
