@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirewatch.functions import dates, urls
-from wirewatch.plans import collection, feed_analytics, keyword_analytics, reports, store_analytics
+from wirewatch.functions import dates, text, urls
+from wirewatch.operators import language, models
+from wirewatch.plans import collection, feed_analytics, feed_health, insights, keyword_analytics, reports, store_analytics
+from wirewatch.session import work_dir
+from wirewatch.sinks import files
+from wirewatch.sources import feeds
 from wirewatch.sources.tables import read_table
 
 
@@ -306,3 +310,209 @@ def report_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_report_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality figures per stored weekly report file."""
     return store_analytics.weekly_report_stats(_reports(spark, base_dir))
+
+
+# ------------------------------------------------------------ feed documents
+
+
+def _docs(spark, base_dir):
+    return read_table(spark, base_dir, "feed_docs")
+
+
+def parse_feed_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries of every fetched RSS 2.0, RSS 1.0 and Atom document."""
+    return feeds.parse_feed_docs(_docs(spark, base_dir))
+
+
+def feed_docs_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched documents that yield no entries, with one reason each."""
+    return feeds.quarantine_docs(_docs(spark, base_dir))
+
+
+def fetch_error_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, fetches by outcome class."""
+    return feed_health.fetch_error_classes(_docs(spark, base_dir))
+
+
+def entries_per_doc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fetched document, entries and entries lacking fields."""
+    return feed_health.entries_per_doc(_docs(spark, base_dir))
+
+
+def feed_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, fetch success and failure figures."""
+    return feed_health.feed_fetch_health(_docs(spark, base_dir))
+
+
+def feed_failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of two or more consecutive failed fetches per feed."""
+    return feed_health.feed_failure_streaks(_docs(spark, base_dir))
+
+
+def collect_daily_from_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection job from raw fetched documents."""
+    return feed_health.collect_daily_from_docs(_docs(spark, base_dir), _keywords(spark, base_dir))
+
+
+def feed_fetch(spark: SparkSession, base_dir: str, fetched_at=None) -> DataFrame:
+    """Fetch every registered feed once; one row per feed with body or error."""
+    import datetime as _dt
+
+    when = fetched_at or _dt.datetime.now(_dt.timezone.utc)
+    return feeds.fetch_feeds(read_table(spark, base_dir, "feeds"), when)
+
+
+# ------------------------------------------------------------ language, models
+
+
+def language_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Naive Bayes language model trained on labelled entries with even ids."""
+    labelled = language.labelled_entries(_entries(spark, base_dir), read_table(spark, base_dir, "entry_langs"))
+    return language.train_language_model(labelled)
+
+
+def detect_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every feed entry's cleaned summary."""
+    e = _entries(spark, base_dir).select("entry_id", text.clean_text("summary").alias("summary"))
+    return language.detect_languages(e, "summary", language_model(spark, base_dir), ["entry_id"]).select("entry_id", "lang")
+
+
+def language_mix_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and week: share of entries in each detected language."""
+    e = _entries(spark, base_dir).select(
+        "entry_id", "feed_idx", dates.kst_date("fetched_at").alias("d"), text.clean_text("summary").alias("summary")
+    )
+    det = language.detect_languages(e, "summary", language_model(spark, base_dir), ["entry_id"])
+    wk = det.withColumn("week_start", F.date_trunc("week", "d").cast("date"))
+    per = wk.groupBy("feed_idx", "week_start", "lang").agg(F.count(F.lit(1)).alias("entries"))
+    tot = wk.groupBy("feed_idx", "week_start").agg(F.count(F.lit(1)).alias("_all"))
+    return per.join(tot, ["feed_idx", "week_start"]).select(
+        "feed_idx", "week_start", "lang", "entries", (F.col("entries") / F.col("_all")).alias("share")
+    )
+
+
+def _latest(spark, base_dir):
+    return reports.latest_report(_reports(spark, base_dir))
+
+
+def article_insights(spark: SparkSession, base_dir: str, summarizer=None) -> DataFrame:
+    """Two-sentence trend insights for the English top rows of the latest report."""
+    return insights.article_insights(
+        _latest(spark, base_dir), language_model(spark, base_dir), summarizer or models.LeadSentenceSummarizer()
+    )
+
+
+def summarize_articles(spark: SparkSession, base_dir: str, summarizer=None) -> DataFrame:
+    """Insight for every insight prompt of every stored report; failures kept."""
+    prompts = reports.insight_prompts(_reports(spark, base_dir))
+    return models.summarize_articles(prompts, summarizer or models.LeadSentenceSummarizer())
+
+
+def _digest_candidates(spark, base_dir, latest_only=True):
+    rep = _latest(spark, base_dir) if latest_only else _reports(spark, base_dir)
+    rows = rep.select(
+        "report_id", "article_no", text.strip_text("title").alias("title"), text.strip_text("summary").alias("body"), "source"
+    )
+    return rep.select("report_id").distinct(), rows.where(F.length("body") >= reports.MIN_BODY_CHARS)
+
+
+def translate_korean(spark: SparkSession, base_dir: str, translator=None) -> DataFrame:
+    """Digest candidates of the latest report in English: English passed
+    through, Korean translated (dropped when no translator is configured)."""
+    _, cand = _digest_candidates(spark, base_dir)
+    return insights.translated_candidates(cand, language_model(spark, base_dir), translator).select(
+        "report_id", "article_no", "title", "body", "lang", "body_en", "translated"
+    )
+
+
+def trend_digest(spark: SparkSession, base_dir: str, translator=None, generator=None) -> DataFrame:
+    """One digest of the latest report from its English and translated rows."""
+    keys, cand = _digest_candidates(spark, base_dir)
+    tr = insights.translated_candidates(cand, language_model(spark, base_dir), translator)
+    prompts = insights.digest_prompts(keys, tr)
+    return insights.synthesize_digests(prompts, generator or models.OutlineDigest())
+
+
+def synthesize_digest(spark: SparkSession, base_dir: str, translator=None, generator=None) -> DataFrame:
+    """One digest generation per stored report."""
+    keys, cand = _digest_candidates(spark, base_dir, latest_only=False)
+    tr = insights.translated_candidates(cand, language_model(spark, base_dir), translator)
+    return insights.synthesize_digests(insights.digest_prompts(keys, tr), generator or models.OutlineDigest())
+
+
+def digest_chunked(spark: SparkSession, base_dir: str, translator=None, generator=None,
+                   budget: int = insights.DIGEST_BUDGET_CHARS) -> DataFrame:
+    """Per stored report, a digest that chunks corpora larger than ``budget``."""
+    keys, cand = _digest_candidates(spark, base_dir, latest_only=False)
+    tr = insights.translated_candidates(cand, language_model(spark, base_dir), translator)
+    return insights.chunked_digest(tr, keys, generator or models.OutlineDigest(), budget)
+
+
+# ------------------------------------------------------------------- exports
+
+EXPORT_COLUMNS = ["Date", "Time", "Title", "Link", "Summary", "Source"]
+
+
+def weekly_report_export(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Write the weekly report as weekly_security_report_<date>.csv and read it back."""
+    daily = _daily(spark, base_dir)
+    as_of = as_of or reports.latest_collected_date(daily)
+    rep = reports.weekly_report(daily, as_of)
+    out = rep.select(
+        "article_no", *[F.col(s).alias(d) for s, d in zip(["pub_date", "pub_time", "title", "link", "summary", "source"], EXPORT_COLUMNS)]
+    )
+    folder = out_dir or work_dir(spark, "weekly_reports")
+    path = files.export_csv_ordered(out, "article_no", EXPORT_COLUMNS, folder, f"weekly_security_report_{as_of}.csv")
+    return files.read_export_csv(spark, path, EXPORT_COLUMNS)
+
+
+def insights_export(spark: SparkSession, base_dir: str, summarizer=None, out_dir: str | None = None) -> DataFrame:
+    """Write the insights of the latest report as a named CSV and read it back."""
+    latest = _latest(spark, base_dir)
+    stem = latest.select(F.regexp_replace("file_name", "\\.csv$", "")).first()[0]
+    ins = insights.article_insights(latest, language_model(spark, base_dir), summarizer or models.LeadSentenceSummarizer())
+    cols = ["title", "summary", "ai_insight", "url", "source"]
+    folder = out_dir or work_dir(spark, "insights")
+    path = files.export_csv_ordered(ins, "article_no", cols, folder, f"ai_insight_summary_{stem}_en_only.csv")
+    return files.read_export_csv(spark, path, cols)
+
+
+def digest_export(spark: SparkSession, base_dir: str, translator=None, generator=None, out_dir: str | None = None) -> DataFrame:
+    """Write the latest report's digest as a UTF-8 text file and read it back."""
+    latest = _latest(spark, base_dir)
+    stem = latest.select(F.regexp_replace("file_name", "\\.csv$", "")).first()[0]
+    dg = trend_digest(spark, base_dir, translator, generator)
+    folder = out_dir or work_dir(spark, "digests")
+    name = f"ai_overall_insights_{stem}.txt"
+    path = files.export_text(dg.select(insights.digest_text(F.col("digest")).alias("value")), "value", folder, name)
+    return spark.read.text(path, wholetext=True).select(
+        F.lit(name).alias("file_name"), F.regexp_replace("value", "\n$", "").alias("text")
+    )
+
+
+# ------------------------------------------------------------------- storage
+
+
+def daily_store_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge a collection run into a copy of the stored daily table and return
+    the merged store. The run is the collection over all feed entries."""
+    store = store_dir or work_dir(spark, "daily_store")
+    files.write_daily_store(_daily(spark, base_dir), store, mode="overwrite")
+    run = collection.collect_daily(_entries(spark, base_dir), _keywords(spark, base_dir)).drop("entry_id")
+    files.upsert_daily(spark, run, store)
+    return files.read_daily_store(spark, store)
+
+
+def story_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries grouped into stories by shared link or title, transitively."""
+    return feed_analytics.story_clusters(_entries(spark, base_dir))
+
+
+def near_duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of links whose titles are nearly the same."""
+    return feed_analytics.near_duplicate_titles(_entries(spark, base_dir))
+
+
+def run_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per collection run: entries, recent, relevant, stored, imputed."""
+    return feed_analytics.run_stats(_entries(spark, base_dir), _keywords(spark, base_dir))

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirewatch.functions import dates, text, urls
+from wirewatch.operators.graph import connected_components
 from wirewatch.operators.keywords import any_keyword
+from wirewatch.operators.similarity import similar_pairs
 from wirewatch.operators.ordering import first_per_key
 from wirewatch.operators.stats import consecutive_gaps, exact_median
-from wirewatch.plans.collection import RECENT_HOURS, is_recent, normalize_entries, with_match_text
+from wirewatch.plans.collection import RECENT_HOURS, collect_daily, is_recent, normalize_entries, with_match_text
 
 ARRIVAL = ["fetched_at", "feed_idx", "entry_idx", "entry_id"]
 
@@ -277,3 +279,52 @@ def feed_registry_check(feeds: DataFrame) -> DataFrame:
 
 def domestic_feed_flags(feeds: DataFrame, domains=urls.DOMESTIC_DOMAINS) -> DataFrame:
     return feeds.select("feed_idx", "feed_url", urls.is_domestic("feed_url", domains).alias("is_domestic"))
+
+
+def story_clusters(entries: DataFrame) -> DataFrame:
+    """Entries grouped into stories: rows sharing a non-empty link or a
+    non-empty lower-cased cleaned title are joined, transitively."""
+    n = entries.select(
+        "entry_id", text.null_as_empty("link").alias("link"), F.lower(text.clean_text("title")).alias("t")
+    )
+    edges = n.where(F.col("link") != "").select("entry_id", F.concat(F.lit("L:"), "link").alias("key")).unionByName(
+        n.where(F.col("t") != "").select("entry_id", F.concat(F.lit("T:"), "t").alias("key"))
+    )
+    comp = connected_components(n.select("entry_id"), edges, node="entry_id")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select("entry_id", F.col("component").alias("cluster_id"), "cluster_size")
+
+
+def near_duplicate_titles(entries: DataFrame, min_similarity: float = 0.7, min_words: int = 4) -> DataFrame:
+    """Pairs of distinct links whose first titles have nearly the same words."""
+    n = normalize_entries(entries).where(F.col("link") != "")
+    first = first_per_key(n, ["link"], [F.col(c) for c in ARRIVAL])
+    words = first.select("link", F.split(F.lower("title"), " ").alias("w")).where(
+        (F.col("w")[0] != "") & (F.size("w") >= min_words)
+    ).select("link", F.array_distinct("w").alias("w"))
+    pairs = similar_pairs(words, "link", "w", min_similarity)
+    return pairs.select(F.col("a").alias("link_a"), F.col("b").alias("link_b"), "similarity")
+
+
+def run_stats(entries: DataFrame, keywords: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:
+    """Per collection run (KST date, am/pm): the collection funnel."""
+    n = normalize_entries(entries)
+    slot = F.when(F.hour(dates.kst_wall("fetched_at")) < 12, "am").otherwise("pm")
+    n = n.withColumn("run_date", F.col("collected_date")).withColumn("run_slot", slot)
+    key = ["run_date", "run_slot"]
+    base = n.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(is_recent(hours)).alias("recent"),
+        F.count_if("date_imputed").alias("imputed"),
+    )
+    relevant = any_keyword(with_match_text(n.where(is_recent(hours))), "match_text", keywords).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("relevant")
+    )
+    stored = collect_daily(entries, keywords).select(
+        F.col("collected_date").alias("run_date"),
+        F.when(F.hour(dates.kst_wall("fetched_at")) < 12, "am").otherwise("pm").alias("run_slot"),
+    ).groupBy(*key).agg(F.count(F.lit(1)).alias("stored"))
+    out = base.join(relevant, key, "left").join(stored, key, "left")
+    return out.select(
+        *key, "entries", "recent", F.coalesce("relevant", F.lit(0)).cast("long").alias("relevant"),
+        F.coalesce("stored", F.lit(0)).cast("long").alias("stored"), "imputed",
+    )
