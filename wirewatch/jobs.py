@@ -17,6 +17,7 @@ from wirewatch.plans import collection, feed_analytics, feed_health, insights, k
 from wirewatch.session import work_dir
 from wirewatch.sinks import files
 from wirewatch.sources import feeds
+from wirewatch.streaming import jobs as stream_jobs
 from wirewatch.sources.tables import read_table
 
 
@@ -516,3 +517,44 @@ def near_duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per collection run: entries, recent, relevant, stored, imputed."""
     return feed_analytics.run_stats(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def streaming_daily_collection(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """The daily collection run as a stream over the entry table."""
+    w = work or work_dir(spark, "streaming_daily_collection")
+    return stream_jobs.streaming_daily_collection(
+        spark, f"{base_dir}/feed_entries.parquet", _keywords(spark, base_dir), f"{w}/store", f"{w}/checkpoint"
+    )
+
+
+def streaming_keyword_counts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Hourly keyword counts as a stream, each delivered entry counted once."""
+    w = work or work_dir(spark, "streaming_keyword_counts")
+    return stream_jobs.streaming_keyword_counts(
+        spark, f"{base_dir}/feed_entries.parquet", _keywords(spark, base_dir), f"{w}/counts", f"{w}/checkpoint"
+    )
+
+
+def streaming_feed_health(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Per-feed fetch health as a stateful stream over fetched documents."""
+    w = work or work_dir(spark, "streaming_feed_health")
+    return stream_jobs.streaming_feed_health(spark, f"{base_dir}/feed_docs.parquet", f"{w}/health", f"{w}/checkpoint")
+
+
+def daily_store_backfill(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """The daily store rebuilt run by run from the entry history."""
+    w = work or work_dir(spark, "daily_store_backfill")
+    return stream_jobs.daily_store_backfill(
+        spark, _entries(spark, base_dir), _keywords(spark, base_dir), f"{w}/store", f"{w}/runs"
+    )
+
+
+def daily_store_compaction_write(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Compact a copy of the store in place, one day folder at a time."""
+    w = work or work_dir(spark, "daily_store_compaction")
+    compacted = store_analytics.daily_store_compaction(_daily(spark, base_dir))
+    files.replace_partitions(compacted, f"{w}/store")
+    return files.read_daily_store(spark, f"{w}/store")

@@ -100,6 +100,11 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def new_store_rows(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """New rows whose (collected_date, title, link with NULL as '') is not
     stored yet. Comparison is exact; stored titles are not re-cleaned."""
