@@ -34,7 +34,8 @@ def _col(c) -> Column:
 def collapse_space(c) -> Column:
     """Collapse runs of Unicode whitespace to one space and trim both ends."""
     collapsed = F.regexp_replace(_col(c), UNICODE_SPACE_CLASS + "+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    # After collapsing, only a plain space can sit at either end.
+    return F.trim(collapsed)
 
 
 def clean_text(c) -> Column:
@@ -51,8 +52,11 @@ def clean_text(c) -> Column:
 def strip_text(c) -> Column:
     """NULL becomes ''; leading and trailing Unicode whitespace is removed and
     the inner text is left unchanged."""
-    pattern = "^" + UNICODE_SPACE_CLASS + "+|" + UNICODE_SPACE_CLASS + "+$"
-    return F.regexp_replace(F.coalesce(_col(c), F.lit("")), pattern, "")
+    lead = "^" + UNICODE_SPACE_CLASS + "+"
+    # Anchored patterns only: strip the head, then the head of the reversed
+    # text, so long bodies are not rescanned at every position for '$'.
+    head = F.regexp_replace(F.coalesce(_col(c), F.lit("")), lead, "")
+    return F.reverse(F.regexp_replace(F.reverse(head), lead, ""))
 
 
 def is_blank(c) -> Column:

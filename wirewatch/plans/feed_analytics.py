@@ -328,3 +328,43 @@ def run_stats(entries: DataFrame, keywords: DataFrame, hours: int = RECENT_HOURS
         *key, "entries", "recent", F.coalesce("relevant", F.lit(0)).cast("long").alias("relevant"),
         F.coalesce("stored", F.lit(0)).cast("long").alias("stored"), "imputed",
     )
+
+
+# SQL restatements (DuckDB dialect, tables registered as views) used to test
+# the jobs above.
+
+DOMESTIC_FEED_FLAGS_SQL = """
+SELECT feed_idx, feed_url,
+       coalesce(contains(feed_url, 'secu-daily.example.kr') OR contains(feed_url, 'boan-ilbo.example.kr')
+                OR contains(feed_url, 'cert-notice.example.or.kr') OR contains(feed_url, 'hanbit-secu.example.co.kr')
+                OR contains(feed_url, 'jeongbo-news.example.kr'), false) AS is_domestic
+FROM feeds
+"""
+
+LISTING_LIFETIME_SQL = """
+SELECT feed_idx, link, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+       count(DISTINCT fetched_at) AS fetches, count(DISTINCT entry_idx) AS positions,
+       (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 3600000000.0 AS hours_listed
+FROM feed_entries WHERE link IS NOT NULL AND link <> '' GROUP BY feed_idx, link
+"""
+
+FEED_OVERLAP_SQL = """
+WITH fl AS (SELECT DISTINCT feed_idx, link FROM feed_entries WHERE link IS NOT NULL AND link <> ''),
+n AS (SELECT feed_idx, count(*) AS n FROM fl GROUP BY 1),
+p AS (SELECT a.feed_idx AS feed_a, b.feed_idx AS feed_b, count(*) AS shared_links
+      FROM fl a JOIN fl b ON a.link = b.link AND a.feed_idx < b.feed_idx GROUP BY 1, 2)
+SELECT feed_a, feed_b, shared_links, na.n AS links_a, nb.n AS links_b,
+       shared_links / (na.n + nb.n - shared_links) AS jaccard
+FROM p JOIN n na ON na.feed_idx = feed_a JOIN n nb ON nb.feed_idx = feed_b
+"""
+
+CROSS_FEED_DUPLICATES_SQL = """
+WITH e AS (SELECT * FROM feed_entries WHERE link IS NOT NULL AND link <> ''),
+f AS (SELECT link, feed_idx, fetched_at FROM (SELECT *, row_number() OVER (PARTITION BY link
+        ORDER BY fetched_at, feed_idx, entry_idx, entry_id) AS rn FROM e) WHERE rn = 1),
+pf AS (SELECT link, feed_idx, min(fetched_at) AS ff FROM e GROUP BY 1, 2),
+g AS (SELECT link, count(*) AS feeds, max(ff) AS lf FROM pf GROUP BY 1 HAVING count(*) >= 2)
+SELECT g.link, feeds, f.feed_idx AS first_feed_idx, f.fetched_at AS first_fetched_at,
+       (epoch_us(lf) - epoch_us(f.fetched_at)) / 3600000000.0 AS spread_hours
+FROM g JOIN f USING (link)
+"""

@@ -161,3 +161,39 @@ def digest_candidates(latest: DataFrame, min_chars: int = MIN_BODY_CHARS) -> Dat
         "source",
     )
     return rows.where(F.length("body") >= min_chars)
+
+
+# SQL restatements (DuckDB dialect, tables registered as views) used to test
+# the jobs above.
+
+DAILY_WINDOW_SQL = """
+SELECT a.* FROM daily_articles a, (SELECT max(collected_date) AS m FROM daily_articles) d
+WHERE a.collected_date BETWEEN d.m - 7 AND d.m
+"""
+
+WEEKLY_REPORT_SQL = """
+WITH d AS (SELECT max(collected_date) AS m FROM daily_articles),
+w AS (SELECT a.*, coalesce(a.link, '') AS lk FROM daily_articles a, d WHERE collected_date BETWEEN d.m - 7 AND d.m),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title, lk ORDER BY collected_date NULLS FIRST,
+             fetched_at NULLS FIRST, feed_idx NULLS FIRST, entry_idx NULLS FIRST, pub_date NULLS FIRST,
+             pub_time NULLS FIRST, summary NULLS FIRST, source NULLS FIRST) AS rn FROM w) WHERE rn = 1),
+t AS (SELECT *, CASE WHEN regexp_full_match(pub_date || ' ' || pub_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                     THEN try_strptime(pub_date || ' ' || pub_time, '%Y-%m-%d %H:%M:%S') END AS ts FROM k)
+SELECT (SELECT m FROM d) AS report_date,
+       row_number() OVER (ORDER BY ts DESC NULLS LAST, collected_date NULLS FIRST, fetched_at NULLS FIRST,
+                          feed_idx NULLS FIRST, entry_idx NULLS FIRST, pub_date NULLS FIRST, pub_time NULLS FIRST,
+                          summary NULLS FIRST, source NULLS FIRST, title NULLS FIRST, lk NULLS FIRST) AS article_no,
+       pub_date, pub_time, title, lk AS link, summary, source
+FROM t
+"""
+
+TOP_ARTICLES_SQL = """
+SELECT report_id, article_no, title, link, summary, source FROM weekly_reports WHERE article_no <= 6
+"""
+
+LATEST_REPORT_SQL = """
+SELECT * FROM weekly_reports WHERE report_id = (
+  SELECT report_id FROM (SELECT DISTINCT report_id, file_name, modified_at FROM weekly_reports
+                         WHERE NOT starts_with(file_name, 'ai_insight_summary_'))
+  ORDER BY modified_at DESC, file_name DESC, report_id DESC LIMIT 1)
+"""
