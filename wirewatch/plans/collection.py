@@ -7,8 +7,6 @@ test is a broadcast semi join against the small keyword table.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,14 +81,3 @@ def collect_daily(entries: DataFrame, keywords: DataFrame, id_col: str = "entry_
     )
     cols = [c if c != "entry_id" else id_col for c in DAILY_OUTPUT]
     return first.select(*[F.col("feed_url").alias("source") if c == "source" else F.col(c) for c in cols])
-
-
-def daily_store_rows(collected: DataFrame) -> DataFrame:
-    """Project collected rows onto the stored daily-article columns."""
-    from wirewatch.schemas import DAILY_COLUMNS
-
-    return collected.select(*DAILY_COLUMNS)
-
-
-def window_bounds(as_of, days: int):
-    return as_of - timedelta(days=days), as_of
