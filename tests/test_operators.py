@@ -103,3 +103,14 @@ def test_similar_pairs_exact_and_complete(spark):
     assert len(strong & found) >= 0.95 * len(strong)
     for a, b, s in got.itertuples(index=False):
         assert np.isclose(s, len(set(dict(sets)[a]) & set(dict(sets)[b])) / len(set(dict(sets)[a]) | set(dict(sets)[b])))
+
+
+def test_url_host_takes_first_scheme_separator(spark):
+    from wirewatch.functions.urls import url_host
+
+    # URLs made up for the test, one carrying a second URL in its query.
+    df = spark.createDataFrame(
+        [("https://A.example.com:8443/x?u=https://b.example.org/",), ("no scheme",), (None,), ("http:// spaced.kr /p",)],
+        "u string",
+    )
+    assert [r.h for r in df.select(url_host("u").alias("h")).collect()] == ["a.example.com", None, None, "spaced.kr"]

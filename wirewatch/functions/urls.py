@@ -26,9 +26,10 @@ def url_host(url) -> Column:
     """Text after the first '://' up to the first '/', '?', '#' or ':',
     trimmed and lower-cased; NULL when the URL is NULL or has no '://'."""
     u = _col(url)
-    rest = F.substring_index(u, "://", -1)
+    sep = F.instr(u, "://")
+    rest = u.substr(sep + 3, F.length(u))
     host = F.regexp_extract(rest, "^([^/?#:]*)", 1)
-    return F.when(F.instr(u, "://") > 0, F.lower(F.trim(host)))
+    return F.when(sep > 0, F.lower(F.trim(host)))
 
 
 def is_domestic(url, domains: Sequence[str] = DOMESTIC_DOMAINS) -> Column:

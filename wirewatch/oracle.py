@@ -16,6 +16,7 @@ def oracle_queries() -> dict[str, str]:
         "listing_lifetime": feed_analytics.LISTING_LIFETIME_SQL,
         "feed_overlap": feed_analytics.FEED_OVERLAP_SQL,
         "cross_feed_duplicates": feed_analytics.CROSS_FEED_DUPLICATES_SQL,
+        "syndicated_links": feed_analytics.SYNDICATED_LINKS_SQL,
         "daily_window_read": reports.DAILY_WINDOW_SQL,
         "weekly_report": reports.WEEKLY_REPORT_SQL,
         "top_articles": reports.TOP_ARTICLES_SQL,

@@ -368,3 +368,12 @@ SELECT g.link, feeds, f.feed_idx AS first_feed_idx, f.fetched_at AS first_fetche
        (epoch_us(lf) - epoch_us(f.fetched_at)) / 3600000000.0 AS spread_hours
 FROM g JOIN f USING (link)
 """
+
+SYNDICATED_LINKS_SQL = """
+WITH h AS (SELECT feed_idx, link,
+             CASE WHEN strpos(link, '://') > 0 THEN lower(trim(regexp_extract(substr(link, strpos(link, '://') + 3), '^([^/?#:]*)', 1))) END AS link_host,
+             CASE WHEN strpos(feed_url, '://') > 0 THEN lower(trim(regexp_extract(substr(feed_url, strpos(feed_url, '://') + 3), '^([^/?#:]*)', 1))) END AS fh
+           FROM feed_entries)
+SELECT feed_idx, link_host, count(*) AS entries, count(DISTINCT link) AS distinct_links
+FROM h WHERE link_host IS NOT NULL AND fh IS NOT NULL AND link_host <> fh GROUP BY 1, 2
+"""
