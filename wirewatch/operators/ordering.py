@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wirewatch.session import store_table
+
 # Low 33 bits of monotonically_increasing_id() hold the row's position within
 # its partition; the high bits hold the partition index.
 _POS_BITS = 33
@@ -24,6 +26,22 @@ def first_per_key(df: DataFrame, keys: Sequence, order: Sequence[Column]) -> Dat
     return df.withColumn("_first_rn", F.row_number().over(w)).where(F.col("_first_rn") == 1).drop("_first_rn")
 
 
+def ordered_slices(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """Range-partition by ``order`` and add ``_slice`` (in order) and ``_pos`` (0-based within the slice).
+
+    The rows are stored before use: plans that read them twice would otherwise
+    sample different range bounds for each read."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mid = F.monotonically_increasing_id()
+    return store_table(
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_slice", F.shiftright(mid, _POS_BITS))
+        .withColumn("_pos", mid.bitwiseAND(F.lit((1 << _POS_BITS) - 1))),
+        "slices",
+    )
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -36,28 +54,19 @@ def number_rows(
     A window per group would put a whole report in one task. Instead the rows
     are range-partitioned on (by, order) so every task holds a contiguous slice,
     each slice is numbered locally, and a small table of slice sizes (one row
-    per partition and group, so bounded by partitions + groups) gives each
-    slice its offset. ``order`` must be a total order for the numbering to be
-    deterministic.
+    per partition and group) gives each slice its offset. ``order`` must be a
+    total order for the numbering to be deterministic.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c) for c in by] + list(order)
-    mask = (1 << _POS_BITS) - 1
-    ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_slice", F.shiftright(F.col("_mid"), _POS_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(mask)))
-    )
-    sizes = ranged.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos"))
-    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_slice", *by, "_first_pos", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    # offsets has at most (partitions + groups) rows: safe to broadcast.
-    joined = ranged.join(F.broadcast(offsets), ["_slice", *by], "inner")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("long")).drop(
-        "_mid", "_slice", "_pos", "_first_pos", "_offset"
+    ranged = ordered_slices(df, [F.col(c) for c in by] + list(order), num_partitions)
+    keys = [F.col(c).alias(f"_by{i}") for i, c in enumerate(by)]
+    names = [f"_by{i}" for i in range(len(by))]
+    sizes = ranged.groupBy(F.col("_slice").alias("_s"), *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")
     )
+    before = Window.partitionBy(*names).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_s", *names, "_first_pos", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    same = F.col("_slice") == F.col("_s")
+    for c, n in zip(by, names):
+        same = same & F.col(c).eqNullSafe(F.col(n))
+    number = (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("long")
+    return ranged.join(offsets, same).select(*[F.col(c) for c in df.columns if c != name], number.alias(name))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wirewatch") -> SparkSession:
@@ -52,3 +52,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/wirewatch-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage and fixes the rows of a plan that is used more than once: a
+    lost executor rereads the files. The files live as long as the checkpoint
+    folder keeps them."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
