@@ -95,9 +95,10 @@ def _merge(batch: DataFrame, levels: list[DataFrame]) -> DataFrame:
     rows = batch.withColumn("new", F.lit(True))
     for level in levels:
         rows = rows.unionByName(level.select("key", "doc", F.lit(0).alias("lane"), F.lit(False).alias("new")))
-    anchor = [F.col("lane"), F.shiftright("key", TEXT_BITS)]
-    same_text, same_anchor = Window.partitionBy(*anchor, "key"), Window.partitionBy(*anchor)
-    return rows.repartition(*anchor).select("*", F.min("doc").over(same_text).alias("first")).select(
+    # A column of its own lets both windows share one sort.
+    rows = rows.withColumn("anchor", F.shiftright("key", TEXT_BITS))
+    same_text, same_anchor = Window.partitionBy("lane", "anchor", "key"), Window.partitionBy("lane", "anchor")
+    return rows.repartition("lane", "anchor").select("*", F.min("doc").over(same_text).alias("first")).select(
         "*", (F.min("key").over(same_anchor) != F.max("key").over(same_anchor)).alias("mixed")
     ).select(
         "key", "doc", "new",
