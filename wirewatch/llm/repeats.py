@@ -109,7 +109,8 @@ def _merge(batch: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 def repeated_runs(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Keys of repeated and edge runs per document: doc, repeats and edges (arrays of keys)."""
-    cuts = sorted(set(documents.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)))
+    shares = [i / batches for i in range(1, batches)]
+    cuts = sorted(set(documents.agg(F.percentile_approx("doc_id", shares)).first()[0] or [])) if shares else []
     family: list[tuple[int, DataFrame]] = []  # size in batches, level
     found = None
     for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
@@ -159,11 +160,13 @@ def _edge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             new = []
             for _, _, start, text in own:
                 strings = [text[i : i + LENGTH] for i in range(len(text) - LENGTH + 1)]
+                new += strings
+                if seen.isdisjoint(strings):
+                    continue
                 for hit, places in groupby(range(len(strings)), lambda i: strings[i] in seen):
                     places = list(places)
                     if hit:
                         spans.append((doc, start + places[0], start + places[-1] + LENGTH))
-                new += strings
             seen.update(new)
         if spans:
             yield pa.record_batch([pa.array(c) for c in zip(*spans)], ["doc", "start", "end"])

@@ -5,7 +5,7 @@ Fingerprints that differ in at most ``radius`` of 64 bits agree in one of
 shard per block, and every shard is searched with a BK-tree: children hang on
 their parent at their integer Hamming distance, and a search follows only the
 edges within the radius. Shards over ``TREE_ROWS`` are split by blocks of their
-remaining bits, so no tree outgrows a task.
+remaining bits, up to twice.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from wirewatch.session import store_table
 SHINGLE_WORDS = 3
 RADIUS = 3
 TREE_ROWS = 5_000
+SPLITS = 2  # of a full shard; its codes then agree in more than half of their bits
 _BITS = np.arange(8, dtype=np.uint64)
 _LANES = np.uint64(0x0101010101010101)
 
@@ -122,11 +123,14 @@ def fingerprint_links(codes: DataFrame, radius: int = RADIUS, tree_rows: int = T
         "mask", F.col("code").bitwiseAND(F.col("mask")).alias("part"), "code", "id"
     )
     rows, shards = deal(codes, F.array(*map(F.lit, masks))), []
-    while True:
+    for split in range(SPLITS + 1):
+        if split == SPLITS:
+            shards.append(rows)
+            break
         full = rows.groupBy("mask", "part").count().where(F.col("count") > tree_rows).select("mask", "part")
         full = store_table(full, "full-shards")
         finer = {m: [m | x for x in _blocks([b for b in range(64) if not m >> b & 1], radius + 1)] for m in masks}
-        if full.isEmpty() or any(m == -1 for parts in finer.values() for m in parts):
+        if full.isEmpty():
             shards.append(rows)
             break
         shards.append(rows.join(full, ["mask", "part"], "left_anti"))
