@@ -114,3 +114,16 @@ def test_url_host_takes_first_scheme_separator(spark):
         "u string",
     )
     assert [r.h for r in df.select(url_host("u").alias("h")).collect()] == ["a.example.com", None, None, "spaced.kr"]
+
+
+def test_number_rows_with_columns_outside_the_order(spark):
+    df = spark.range(20_000).selectExpr("id", "hash(id) as v", "repeat(cast(id as string), 20) as body")
+    numbered = number_rows(df, [F.col("v"), F.col("id")], name="n", num_partitions=9)
+    got = numbered.select("n", "v").orderBy("n").toPandas()
+    assert got.n.tolist() == list(range(1, 20_001)) and got.v.is_monotonic_increasing
+
+
+def test_components_of_a_long_chain(spark):
+    nodes = spark.range(1000).selectExpr("cast(id as int) as id")
+    keys = nodes.selectExpr("id", "explode(array(cast(id as string), cast(id + 1 as string))) as key")
+    assert {r.component for r in connected_components(nodes, keys).collect()} == {0}

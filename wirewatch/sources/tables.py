@@ -13,21 +13,10 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# Tables whose rows carry long text: worth spreading over every core when a
-# file arrives as fewer splits than the cluster has task slots.
-TEXT_TABLES = {"feed_entries", "feed_docs", "daily_articles", "weekly_reports"}
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: int | None = None) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema.
 
-    A text table stored as a few large row groups is read as fewer splits
-    than there are task slots; it is then spread round-robin so the text
-    work uses the whole cluster. Large inputs already split finer and are
-    left alone (no extra shuffle)."""
+    ``spread`` deals the rows out to that many partitions, for a small file
+    whose few row groups would leave cores idle; it shuffles every row."""
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
-    if name in TEXT_TABLES:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
-    return df
+    return df.repartition(spread) if spread else df
