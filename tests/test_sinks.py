@@ -5,8 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from wirewatch import jobs
-from wirewatch.sinks import files
+from compare import assert_same
+from wirewatch import jobs, schemas
+from wirewatch.sinks import files, tables
 
 
 def test_named_csv_round_trip(spark):
@@ -38,14 +39,62 @@ def test_upsert_is_idempotent_and_stored_rows_win(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     store = os.path.join(tempfile.mkdtemp(prefix="wirewatch-test-"), "store")
     run = jobs.daily_collection(spark, base).drop("entry_id")
-    first = files.upsert_daily(spark, run, store)
-    assert first == run.count()
-    assert files.upsert_daily(spark, run, store) == 0
+    first = tables.upsert_daily(run, store)
+    assert first == {r["collected_date"]: r["count"] for r in run.groupBy("collected_date").count().collect()}
+    assert tables.upsert_daily(run, store) == {}
     edited = run.withColumn("summary", F.lit("changed"))
-    assert files.upsert_daily(spark, edited, store) == 0
-    stored = files.read_daily_store(spark, store)
+    assert tables.upsert_daily(edited, store) == {}
+    stored = tables.read_table_version(spark, store, schemas.DAILY_ARTICLES)
     assert stored.where(F.col("summary") == "changed").count() == 0
-    assert files.upsert_daily(spark, run.limit(0), store) == 0
+    assert tables.upsert_daily(run.limit(0), store) == {}
+
+
+def test_collection_into_a_kept_store_adds_nothing_twice(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    store = os.path.join(tempfile.mkdtemp(prefix="wirewatch-test-"), "store")
+    first = jobs.daily_collection(spark, base, store).toPandas()
+    assert_same(jobs.daily_collection(spark, base, store).toPandas(), first)
+
+
+def test_stopped_rewrite_leaves_the_store_as_it_was(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="wirewatch-test-"), "store")
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "day int, v string")
+    tables.replace_table(old, store, "day")
+    tables.replace_table(old.where("day = 1"), store, "day")
+    # A write that stopped halfway has files, but no success marker.
+    os.remove(os.path.join(store, "version=2", "_SUCCESS"))
+    assert tables.read_table_version(spark, store, old.schema).count() == 2
+    assert tables.replace_table(old.where("day = 2"), store, "day").collect() == [(2, "b")]
+
+
+def test_report_replaces_the_earlier_one_of_its_date(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="wirewatch-test-"), "reports")
+    # Reports made up for the test.
+    rows = [("2026-09-01", 1, "old"), ("2026-09-01", 2, "old"), ("2026-09-02", 1, "kept")]
+    columns = "CAST(d AS date) AS report_date, CAST(n AS bigint) AS article_no, '' AS pub_date, '' AS pub_time, t AS title, '' AS link, '' AS summary, '' AS source"
+    reports = spark.createDataFrame(rows, "d string, n int, t string").selectExpr(*columns.split(", "))
+    tables.write_reports(reports, store)
+    tables.write_reports(reports.where("title = 'old' AND article_no = 1").withColumn("title", F.lit("new")), store)
+    tables.write_reports(reports.limit(0), store)
+    assert sorted(r.title for r in tables.read_reports(spark, store).collect()) == ["kept", "new"]
+
+
+def test_diff_files_hold_what_entered_and_left(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="wirewatch-test-")
+    diffs = jobs.report_diff_export(spark, f"{data_dir}/sf0.001", out)
+    reports = jobs.report_backfill(spark, f"{data_dir}/sf0.001").toPandas()
+    held = {d: set(zip(g.title.fillna("\0"), g.link)) for d, g in reports.groupby("report_date")}
+    expected, before = set(), set()
+    for day in sorted(held):
+        expected |= {(day, "entered", *k) for k in held[day] - before} | {(day, "left", *k) for k in before - held[day]}
+        before = held[day]
+    got = [(r.report_date, r.change, "\0" if r.title is None else r.title, r.link) for r in diffs.collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+    headings = ["Change", "Date", "Time", "Title", "Link", "Summary", "Source"]
+    for day in held:
+        path = f"{out}/weekly_security_report_{day}_diff.csv"
+        assert open(path, "rb").read().startswith(b"\xef\xbb\xbfChange,Date,Time,Title,Link,Summary,Source\n")
+        assert files.read_export_csv(spark, path, headings).count() == sum(g[0] == day for g in got)
 
 
 def test_weekly_export_round_trips_report(spark, data_dir):

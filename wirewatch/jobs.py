@@ -2,36 +2,46 @@
 
 Each function takes ``(spark, base_dir)``, reads the tables it needs from
 ``<base_dir>/<table>.parquet`` with declared schemas, and returns the job's
-result as a lazy DataFrame. The building blocks live in ``wirewatch.plans``
+result as a DataFrame. Jobs that store their result take the folder of the
+store, by default a new one under the shared work folder. The building blocks live in ``wirewatch.plans``
 and ``wirewatch.operators``; these functions only wire inputs to them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wirewatch import schemas
 from wirewatch.functions import dates, text, urls
-from wirewatch.operators import language, models
-from wirewatch.plans import collection, feed_analytics, feed_health, insights, keyword_analytics, reports, store_analytics
-from wirewatch.session import work_dir
-from wirewatch.sinks import files
+from wirewatch.operators import language, models, translation
+from wirewatch.plans import (
+    archive, collection, feed_analytics, feed_health, insights, keyword_analytics, reports, store_analytics, trends,
+)
+from wirewatch.session import store_table, work_dir
+from wirewatch.sinks import files, tables
 from wirewatch.sources import feeds
+from wirewatch.sources.tables import read_table, table_path
 from wirewatch.streaming import jobs as stream_jobs
-from wirewatch.sources.tables import read_table
 
 
 # ---------------------------------------------------------------- collection
 
 
-def entry_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staging table: one normalized row per feed entry."""
-    return collection.normalize_entries(read_table(spark, base_dir, "feed_entries"))
+def entry_normalization(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Staging table: one normalized row per feed entry, stored by collection day.
 
+    Entries arrive in time order, so each task holds few days and writes few files."""
+    rows = collection.normalize_entries(read_table(spark, base_dir, "feed_entries"))
+    return tables.replace_table(rows, out_dir or work_dir(spark, "entries"), "collected_date")
 
-def daily_collection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily article store built from every fetched entry."""
-    return collection.collect_daily(read_table(spark, base_dir, "feed_entries"), read_table(spark, base_dir, "keywords"))
+
+def daily_collection(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Collect every fetched entry into the daily article store and return the store."""
+    run = collection.collect_daily(_entries(spark, base_dir), _keywords(spark, base_dir))
+    store = store_dir or work_dir(spark, "daily_store")
+    tables.upsert_daily(run, store, schemas.COLLECTED_ARTICLES)
+    return tables.read_table_version(spark, store, schemas.COLLECTED_ARTICLES)
 
 
 def domestic_feed_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,11 +60,12 @@ def daily_window_read(spark: SparkSession, base_dir: str, as_of=None, days: int
     return reports.in_window(daily, as_of, days)
 
 
-def weekly_report(spark: SparkSession, base_dir: str, as_of=None, days: int = reports.REPORT_DAYS) -> DataFrame:
-    """The consolidated weekly report of the stored daily articles."""
+def weekly_report(spark: SparkSession, base_dir: str, as_of=None, days: int = reports.REPORT_DAYS,
+                  out_dir: str | None = None) -> DataFrame:
+    """Consolidate the stored daily articles into a weekly report and store it."""
     daily = read_table(spark, base_dir, "daily_articles")
     as_of = as_of or reports.latest_collected_date(daily)
-    return reports.weekly_report(daily, as_of, days)
+    return tables.write_reports(reports.weekly_report(daily, as_of, days), out_dir or work_dir(spark, "reports"))
 
 
 def collect_and_report(spark: SparkSession, base_dir: str, as_of=None, days: int = reports.REPORT_DAYS) -> DataFrame:
@@ -67,9 +78,21 @@ def collect_and_report(spark: SparkSession, base_dir: str, as_of=None, days: int
     return reports.weekly_report(collected, as_of, days, arrival)
 
 
-def report_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weekly reports for every date of the stored history."""
-    return reports.report_backfill(read_table(spark, base_dir, "daily_articles"))
+def report_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the weekly reports for every date of the stored history."""
+    rows = reports.report_backfill(read_table(spark, base_dir, "daily_articles"))
+    return tables.write_reports(rows, out_dir or work_dir(spark, "reports"))
+
+
+def report_diff_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write what entered and left each weekly report as weekly_security_report_<date>_diff.csv."""
+    every = store_table(reports.report_backfill(_daily(spark, base_dir)), "reports")
+    diffs = store_table(reports.report_diffs(every), "report-diffs")
+    dates_written = [r[0] for r in every.select("report_date").distinct().collect()]  # one a day
+    names = {str(d): f"weekly_security_report_{d}_diff.csv" for d in dates_written}
+    headers = {"change": "Change"} | dict(zip(REPORT_FIELDS, EXPORT_COLUMNS))
+    files.export_each(diffs, "report_date", headers, names, out_dir or work_dir(spark, "report_diffs"))
+    return diffs
 
 
 def latest_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,9 +273,23 @@ def feed_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyword_analytics.feed_keyword_counts(_entries(spark, base_dir), _keywords(spark, base_dir))
 
 
-def keyword_list_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyword entries grouped by width-, case- and space-folded form."""
-    return keyword_analytics.keyword_list_cleanup(_keywords(spark, base_dir))
+def keyword_list_cleanup(spark: SparkSession, base_dir: str, unusable_dir: str | None = None) -> DataFrame:
+    """Keyword entries grouped by width-, case- and space-folded form; blank ones are stored apart."""
+    keywords = _keywords(spark, base_dir)
+    tables.replace_table(keyword_analytics.blank_keywords(keywords), unusable_dir or work_dir(spark, "blank_keywords"))
+    return keyword_analytics.keyword_list_cleanup(keywords)
+
+
+def keyword_alerts(spark: SparkSession, base_dir: str, alert_dir: str | None = None) -> DataFrame:
+    """Store an alert for every hour in which a keyword is far above its trailing week."""
+    counts = streaming_keyword_counts(spark, base_dir)
+    alerts = keyword_analytics.keyword_alerts(counts, _keywords(spark, base_dir))
+    return tables.replace_table(alerts, alert_dir or work_dir(spark, "keyword_alerts"))
+
+
+def keyword_suggestions(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Words of the latest week's entries that no keyword covers, with their growth."""
+    return keyword_analytics.keyword_suggestions(_entries(spark, base_dir), _keywords(spark, base_dir), as_of)
 
 
 def approx_top_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,14 +310,26 @@ def domestic_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_analytics.domestic_share_daily(_daily(spark, base_dir))
 
 
-def daily_store_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored rows breaking the store's format rules."""
-    return store_analytics.daily_store_validation(_daily(spark, base_dir))
+def daily_store_validation(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Store the rows that break the daily store's format rules in a quarantine table."""
+    bad = store_analytics.daily_store_validation(_daily(spark, base_dir))
+    return tables.replace_table(bad, quarantine_dir or work_dir(spark, "bad_articles"))
+
 
+def indicator_tracker(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vulnerability ids, addresses and file hashes named by the stored articles."""
+    return store_analytics.indicator_tracker(_daily(spark, base_dir))
 
-def daily_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The store with one row per day, title and link."""
-    return store_analytics.daily_store_compaction(_daily(spark, base_dir))
+
+def report_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Named trends of the stored articles, followed from week to week."""
+    return trends.report_trends(_daily(spark, base_dir))
+
+
+def daily_store_compaction(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rewrite the store with one row per day, title and link; readers switch to it at once."""
+    compacted = store_analytics.daily_store_compaction(_daily(spark, base_dir))
+    return tables.replace_table(compacted, store_dir or work_dir(spark, "daily_store"), "collected_date", gather=True)
 
 
 def dedup_savings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -320,14 +369,16 @@ def _docs(spark, base_dir):
     return read_table(spark, base_dir, "feed_docs")
 
 
-def parse_feed_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entries of every fetched RSS 2.0, RSS 1.0 and Atom document."""
+def parse_feed_docs(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Entries of every fetched feed document; documents without any are stored apart."""
+    feed_docs_validation(spark, base_dir, quarantine_dir)
     return feeds.parse_feed_docs(_docs(spark, base_dir))
 
 
-def feed_docs_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fetched documents that yield no entries, with one reason each."""
-    return feeds.quarantine_docs(_docs(spark, base_dir))
+def feed_docs_validation(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Store the documents that yield no entries in a quarantine table, with one reason each."""
+    bad = feeds.quarantine_docs(_docs(spark, base_dir))
+    return tables.replace_table(bad, quarantine_dir or work_dir(spark, "bad_docs"))
 
 
 def fetch_error_classes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,9 +401,24 @@ def feed_failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_health.feed_failure_streaks(_docs(spark, base_dir))
 
 
-def collect_daily_from_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The collection job from raw fetched documents."""
-    return feed_health.collect_daily_from_docs(_docs(spark, base_dir), _keywords(spark, base_dir))
+def collect_daily_from_docs(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                            quarantine_dir: str | None = None) -> DataFrame:
+    """Collect raw fetched documents into the daily store; unparsable ones are stored apart."""
+    feed_docs_validation(spark, base_dir, quarantine_dir)
+    run = feed_health.collect_daily_from_docs(_docs(spark, base_dir), _keywords(spark, base_dir))
+    store = store_dir or work_dir(spark, "daily_store")
+    tables.upsert_daily(run, store, run.schema)
+    return tables.read_table_version(spark, store, run.schema)
+
+
+def csv_archive_import(spark: SparkSession, base_dir: str, store_dir: str | None = None, report_dir: str | None = None,
+                       skipped_dir: str | None = None) -> DataFrame:
+    """Import a folder of daily and weekly CSV files into the daily and the report store."""
+    rows = store_table(archive.read_archive(read_table(spark, base_dir, "news_files")), "archive-rows")
+    tables.replace_table(archive.skipped_files(rows), skipped_dir or work_dir(spark, "skipped_files"))
+    tables.upsert_daily(archive.daily_rows(rows), store_dir or work_dir(spark, "daily_store"))
+    tables.write_reports(archive.report_rows(rows), report_dir or work_dir(spark, "reports"))
+    return archive.archive_records(rows)
 
 
 def feed_fetch(spark: SparkSession, base_dir: str, fetched_at=None) -> DataFrame:
@@ -367,29 +433,43 @@ def feed_fetch(spark: SparkSession, base_dir: str, fetched_at=None) -> DataFrame
 
 
 def language_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Naive Bayes language model trained on labelled entries with even ids."""
-    labelled = language.labelled_entries(_entries(spark, base_dir), read_table(spark, base_dir, "entry_langs"))
-    return language.train_language_model(labelled)
+    """The language model learned from these tables' labelled entries with even ids.
+
+    It is trained on first use and stored in the shared work folder; it is trained
+    again once the labels have changed."""
+
+    def train() -> DataFrame:
+        labels = read_table(spark, base_dir, "entry_langs")
+        return language.train_language_model(language.labelled_entries(_entries(spark, base_dir), labels))
+
+    return tables.stored_model(spark, "language", table_path(base_dir, "entry_langs"), train)
 
 
 def detect_language(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every feed entry's cleaned summary."""
     e = _entries(spark, base_dir).select("entry_id", text.clean_text("summary").alias("summary"))
-    return language.detect_languages(e, "summary", language_model(spark, base_dir), ["entry_id"]).select("entry_id", "lang")
+    return language.language_of(e, "summary", language_model(spark, base_dir), ["entry_id"])
+
+
+def _weekly_languages(spark, base_dir, min_chars=0):
+    """Entries per feed, Monday-start week and detected language."""
+    e = _entries(spark, base_dir).select(
+        "entry_id", "feed_idx", F.date_trunc("week", dates.kst_date("fetched_at")).cast("date").alias("week_start"),
+        text.clean_text("summary").alias("summary"),
+    ).where(F.length("summary") >= min_chars)
+    found = language.language_of(e, "summary", language_model(spark, base_dir), ["entry_id", "feed_idx", "week_start"])
+    return found.groupBy("feed_idx", "week_start", "lang").agg(F.count(F.lit(1)).alias("entries"))
 
 
 def language_mix_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed and week: share of entries in each detected language."""
-    e = _entries(spark, base_dir).select(
-        "entry_id", "feed_idx", dates.kst_date("fetched_at").alias("d"), text.clean_text("summary").alias("summary")
-    )
-    det = language.detect_languages(e, "summary", language_model(spark, base_dir), ["entry_id"])
-    wk = det.withColumn("week_start", F.date_trunc("week", "d").cast("date"))
-    per = wk.groupBy("feed_idx", "week_start", "lang").agg(F.count(F.lit(1)).alias("entries"))
-    tot = wk.groupBy("feed_idx", "week_start").agg(F.count(F.lit(1)).alias("_all"))
-    return per.join(tot, ["feed_idx", "week_start"]).select(
-        "feed_idx", "week_start", "lang", "entries", (F.col("entries") / F.col("_all")).alias("share")
-    )
+    week = Window.partitionBy("feed_idx", "week_start")
+    return _weekly_languages(spark, base_dir).withColumn("share", F.col("entries") / F.sum("entries").over(week))
+
+
+def feed_language_drift(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Per feed and week: how far the language mix is from the feed's usual one."""
+    return feed_analytics.language_drift(_weekly_languages(spark, base_dir, language.MIN_CHARS), threshold)
 
 
 def _latest(spark, base_dir):
@@ -403,6 +483,35 @@ def article_insights(spark: SparkSession, base_dir: str, summarizer=None) -> Dat
     )
 
 
+def analysis_audit(spark: SparkSession, base_dir: str, summarizer=None, counts_dir: str | None = None) -> DataFrame:
+    """What the insight analysis did with every report row; counts per report are stored."""
+    audit = store_table(
+        insights.analysis_audit(
+            _reports(spark, base_dir), language_model(spark, base_dir), summarizer or models.LeadSentenceSummarizer()
+        ),
+        "analysis-audit",
+    )
+    tables.replace_table(insights.audit_counts(audit), counts_dir or work_dir(spark, "analysis_counts"))
+    return audit
+
+
+def korean_translator(spark: SparkSession, base_dir: str) -> DataFrame:
+    """English for the stored Korean texts with odd pair ids, by the translator learned from the others."""
+    pairs = read_table(spark, base_dir, "translations").where("pair_id % 2 = 1 AND ko IS NOT NULL")
+    out = models.apply_backend(pairs.select("pair_id", "ko"), "ko", "translation", _translator(spark, base_dir))
+    return out.select("pair_id", "translation")
+
+
+def _translator(spark, base_dir):
+    """The translator learned from these tables' pairs with even ids, trained on first use."""
+
+    def train() -> DataFrame:
+        pairs = read_table(spark, base_dir, "translations").where("pair_id % 2 = 0")
+        return translation.train_translator(pairs)
+
+    return translation.LexiconTranslator(tables.stored_model(spark, "translator", table_path(base_dir, "translations"), train))
+
+
 def summarize_articles(spark: SparkSession, base_dir: str, summarizer=None) -> DataFrame:
     """Insight for every insight prompt of every stored report; failures kept."""
     prompts = reports.insight_prompts(_reports(spark, base_dir))
@@ -419,38 +528,38 @@ def _digest_candidates(spark, base_dir, latest_only=True):
 
 def translate_korean(spark: SparkSession, base_dir: str, translator=None) -> DataFrame:
     """Digest candidates of the latest report in English: English passed
-    through, Korean translated (dropped when no translator is configured)."""
+    through, Korean translated (dropped when the translation fails)."""
     _, cand = _digest_candidates(spark, base_dir)
+    translator = translator or _translator(spark, base_dir)
     return insights.translated_candidates(cand, language_model(spark, base_dir), translator).select(
         "report_id", "article_no", "title", "body", "lang", "body_en", "translated"
     )
 
 
+def _digests(spark, base_dir, latest_only, translator, generator, budget=insights.DIGEST_BUDGET_CHARS):
+    keys, cand = _digest_candidates(spark, base_dir, latest_only)
+    tr = insights.translated_candidates(cand, language_model(spark, base_dir), translator or _translator(spark, base_dir))
+    return insights.write_digests(keys, tr, generator or models.OutlineDigest(), budget)
+
+
 def trend_digest(spark: SparkSession, base_dir: str, translator=None, generator=None) -> DataFrame:
     """One digest of the latest report from its English and translated rows."""
-    keys, cand = _digest_candidates(spark, base_dir)
-    tr = insights.translated_candidates(cand, language_model(spark, base_dir), translator)
-    prompts = insights.digest_prompts(keys, tr)
-    return insights.synthesize_digests(prompts, generator or models.OutlineDigest())
+    return _digests(spark, base_dir, True, translator, generator)
 
 
 def synthesize_digest(spark: SparkSession, base_dir: str, translator=None, generator=None) -> DataFrame:
-    """One digest generation per stored report."""
-    keys, cand = _digest_candidates(spark, base_dir, latest_only=False)
-    tr = insights.translated_candidates(cand, language_model(spark, base_dir), translator)
-    return insights.synthesize_digests(insights.digest_prompts(keys, tr), generator or models.OutlineDigest())
+    """One digest per stored report."""
+    return _digests(spark, base_dir, False, translator, generator)
 
 
-def digest_chunked(spark: SparkSession, base_dir: str, translator=None, generator=None,
-                   budget: int = insights.DIGEST_BUDGET_CHARS) -> DataFrame:
-    """Per stored report, a digest that chunks corpora larger than ``budget``."""
-    keys, cand = _digest_candidates(spark, base_dir, latest_only=False)
-    tr = insights.translated_candidates(cand, language_model(spark, base_dir), translator)
-    return insights.chunked_digest(tr, keys, generator or models.OutlineDigest(), budget)
+def digest_chunked(spark: SparkSession, base_dir: str, translator=None, generator=None, budget: int = 20_000) -> DataFrame:
+    """One digest per stored report for a generator that takes short prompts."""
+    return _digests(spark, base_dir, False, translator, generator, budget)
 
 
 # ------------------------------------------------------------------- exports
 
+REPORT_FIELDS = ["pub_date", "pub_time", "title", "link", "summary", "source"]
 EXPORT_COLUMNS = ["Date", "Time", "Title", "Link", "Summary", "Source"]
 
 
@@ -460,7 +569,7 @@ def weekly_report_export(spark: SparkSession, base_dir: str, as_of=None, out_dir
     as_of = as_of or reports.latest_collected_date(daily)
     rep = reports.weekly_report(daily, as_of)
     out = rep.select(
-        "article_no", *[F.col(s).alias(d) for s, d in zip(["pub_date", "pub_time", "title", "link", "summary", "source"], EXPORT_COLUMNS)]
+        "article_no", *[F.col(s).alias(d) for s, d in zip(REPORT_FIELDS, EXPORT_COLUMNS)]
     )
     folder = out_dir or work_dir(spark, "weekly_reports")
     path = files.export_csv_ordered(out, "article_no", EXPORT_COLUMNS, folder, f"weekly_security_report_{as_of}.csv")
@@ -479,29 +588,29 @@ def insights_export(spark: SparkSession, base_dir: str, summarizer=None, out_dir
 
 
 def digest_export(spark: SparkSession, base_dir: str, translator=None, generator=None, out_dir: str | None = None) -> DataFrame:
-    """Write the latest report's digest as a UTF-8 text file and read it back."""
-    latest = _latest(spark, base_dir)
-    stem = latest.select(F.regexp_replace("file_name", "\\.csv$", "")).first()[0]
-    dg = trend_digest(spark, base_dir, translator, generator)
-    folder = out_dir or work_dir(spark, "digests")
-    name = f"ai_overall_insights_{stem}.txt"
-    path = files.export_text(dg.select(insights.digest_text(F.col("digest")).alias("value")), "value", folder, name)
-    return spark.read.text(path, wholetext=True).select(
-        F.lit(name).alias("file_name"), F.regexp_replace("value", "\n$", "").alias("text")
+    """Write each stored report's digest as <report_id>/ai_overall_insights_<report>.txt."""
+    digests = store_table(
+        synthesize_digest(spark, base_dir, translator, generator).select("report_id", insights.digest_text(F.col("digest")).alias("text")),
+        "digest-texts",
     )
+    stems = _reports(spark, base_dir).select("report_id", F.regexp_replace("file_name", "\\.csv$", "")).distinct().collect()
+    names = {str(report): f"{report}/ai_overall_insights_{stem}.txt" for report, stem in stems}  # one per report file
+    files.export_texts(digests, "report_id", "text", names, out_dir or work_dir(spark, "digests"))
+    return digests
 
 
 # ------------------------------------------------------------------- storage
 
 
 def daily_store_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge a collection run into a copy of the stored daily table and return
-    the merged store. The run is the collection over all feed entries."""
+    """Merge the collection over all feed entries into the stored daily table.
+
+    The stored table is copied to ``store_dir`` unless that holds a store already."""
     store = store_dir or work_dir(spark, "daily_store")
-    files.write_daily_store(_daily(spark, base_dir), store, mode="overwrite")
-    run = collection.collect_daily(_entries(spark, base_dir), _keywords(spark, base_dir)).drop("entry_id")
-    files.upsert_daily(spark, run, store)
-    return files.read_daily_store(spark, store)
+    if not tables.table_exists(spark, store):
+        tables.replace_table(_daily(spark, base_dir), store, "collected_date")
+    tables.upsert_daily(collection.collect_daily(_entries(spark, base_dir), _keywords(spark, base_dir)), store)
+    return tables.read_table_version(spark, store, schemas.DAILY_ARTICLES)
 
 
 def story_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -547,14 +656,4 @@ def streaming_feed_health(spark: SparkSession, base_dir: str, work: str | None =
 def daily_store_backfill(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """The daily store rebuilt run by run from the entry history."""
     w = work or work_dir(spark, "daily_store_backfill")
-    return stream_jobs.daily_store_backfill(
-        spark, _entries(spark, base_dir), _keywords(spark, base_dir), f"{w}/store", f"{w}/runs"
-    )
-
-
-def daily_store_compaction_write(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
-    """Compact a copy of the store in place, one day folder at a time."""
-    w = work or work_dir(spark, "daily_store_compaction")
-    compacted = store_analytics.daily_store_compaction(_daily(spark, base_dir))
-    files.replace_partitions(compacted, f"{w}/store")
-    return files.read_daily_store(spark, f"{w}/store")
+    return stream_jobs.daily_store_backfill(spark, _entries(spark, base_dir), _keywords(spark, base_dir), f"{w}/store")

@@ -57,16 +57,30 @@ def number_rows(
     per partition and group) gives each slice its offset. ``order`` must be a
     total order for the numbering to be deterministic.
     """
-    ranged = ordered_slices(df, [F.col(c) for c in by] + list(order), num_partitions)
-    keys = [F.col(c).alias(f"_by{i}") for i, c in enumerate(by)]
+    ranged = _with_offsets(ordered_slices(df, [F.col(c) for c in by] + list(order), num_partitions), by, F.count(F.lit(1)))
+    number = (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("long")
+    return ranged.select(*[F.col(c) for c in df.columns if c != name], number.alias(name))
+
+
+def running_total(df: DataFrame, value: str, order: Sequence[Column], by: Sequence[str], name: str) -> DataFrame:
+    """Add the sum of ``value`` over each row and all rows before it in its ``by`` group.
+
+    Works slice by slice like ``number_rows``, so no task holds a whole group."""
+    ranged = _with_offsets(ordered_slices(df, [F.col(c) for c in by] + list(order)), by, F.sum(value))
+    so_far = Window.partitionBy("_slice", *by).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.select(*df.columns, (F.col("_offset") + F.sum(value).over(so_far)).cast("long").alias(name))
+
+
+def _with_offsets(ranged: DataFrame, by: Sequence[str], amount: Column) -> DataFrame:
+    """Add to each row of ``ordered_slices`` the ``amount`` of its group in earlier
+    slices (``_offset``) and the position where its group starts (``_first_pos``)."""
     names = [f"_by{i}" for i in range(len(by))]
-    sizes = ranged.groupBy(F.col("_slice").alias("_s"), *keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")
+    sizes = ranged.groupBy(F.col("_slice").alias("_s"), *[F.col(c).alias(n) for c, n in zip(by, names)]).agg(
+        amount.alias("_n"), F.min("_pos").alias("_first_pos")
     )
     before = Window.partitionBy(*names).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_s", *names, "_first_pos", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     same = F.col("_slice") == F.col("_s")
     for c, n in zip(by, names):
         same = same & F.col(c).eqNullSafe(F.col(n))
-    number = (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("long")
-    return ranged.join(offsets, same).select(*[F.col(c) for c in df.columns if c != name], number.alias(name))
+    return ranged.join(offsets, same)

@@ -10,7 +10,7 @@ pinned to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirewatch.functions import dates, text, urls
@@ -20,6 +20,7 @@ from wirewatch.operators.similarity import similar_pairs
 from wirewatch.operators.ordering import first_per_key
 from wirewatch.operators.stats import consecutive_gaps, exact_median
 from wirewatch.plans.collection import RECENT_HOURS, collect_daily, is_recent, normalize_entries, with_match_text
+from wirewatch.session import store_table
 
 ARRIVAL = ["fetched_at", "feed_idx", "entry_idx", "entry_id"]
 
@@ -277,10 +278,6 @@ def feed_registry_check(feeds: DataFrame) -> DataFrame:
     return f.join(groups.where(F.col("group_size") >= 2), "norm_url").select("feed_idx", "norm_url", "group_size", "keeper")
 
 
-def domestic_feed_flags(feeds: DataFrame, domains=urls.DOMESTIC_DOMAINS) -> DataFrame:
-    return feeds.select("feed_idx", "feed_url", urls.is_domestic("feed_url", domains).alias("is_domestic"))
-
-
 def story_clusters(entries: DataFrame) -> DataFrame:
     """Entries grouped into stories: rows sharing a non-empty link or a
     non-empty lower-cased cleaned title are joined, transitively."""
@@ -296,14 +293,41 @@ def story_clusters(entries: DataFrame) -> DataFrame:
 
 
 def near_duplicate_titles(entries: DataFrame, min_similarity: float = 0.7, min_words: int = 4) -> DataFrame:
-    """Pairs of distinct links whose first titles have nearly the same words."""
+    """Pairs of distinct links whose first titles have nearly the same words.
+
+    Equal word sets are compared once and their links joined afterwards, so a title
+    that many links share meets every other title once."""
     n = normalize_entries(entries).where(F.col("link") != "")
     first = first_per_key(n, ["link"], [F.col(c) for c in ARRIVAL])
     words = first.select("link", F.split(F.lower("title"), " ").alias("w")).where(
         (F.col("w")[0] != "") & (F.size("w") >= min_words)
-    ).select("link", F.array_distinct("w").alias("w"))
-    pairs = similar_pairs(words, "link", "w", min_similarity)
-    return pairs.select(F.col("a").alias("link_a"), F.col("b").alias("link_b"), "similarity")
+    ).select("link", F.array_sort(F.array_distinct("w")).alias("w"))
+    links = store_table(words.withColumn("set_key", F.sha2(F.to_json("w"), 256)), "title-words")
+    sets = links.groupBy("set_key").agg(F.first("w").alias("w"))
+    near = similar_pairs(sets, "set_key", "w", min_similarity)
+    same = sets.select(F.col("set_key").alias("a"), F.col("set_key").alias("b"), F.lit(1.0).alias("similarity"))
+    either_way = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity")).unionByName(same)
+    left = links.select(F.col("set_key").alias("a"), F.col("link").alias("link_a"))
+    right = links.select(F.col("set_key").alias("b"), F.col("link").alias("link_b"))
+    pairs = either_way.join(left, "a").join(right, "b").where(F.col("link_a") < F.col("link_b"))
+    return pairs.select("link_a", "link_b", "similarity")
+
+
+def language_drift(weekly: DataFrame, threshold: float) -> DataFrame:
+    """Per feed and week, half the summed difference between the week's language shares
+    and the feed's usual ones, from counts (feed_idx, week_start, lang, entries)."""
+    week, feed, lang = (Window.partitionBy("feed_idx", *c) for c in (["week_start"], [], ["lang"]))
+    shares = store_table(weekly, "weekly-languages").select(
+        "*", (F.col("entries") / F.sum("entries").over(week)).alias("share"),
+        (F.sum("entries").over(lang) / F.sum("entries").over(feed)).alias("usual"),
+    )
+    # Languages missing from a week differ by their whole usual share.
+    missing = F.lit(1.0) - F.sum("usual")
+    drift = (F.sum(F.abs(F.col("share") - F.col("usual"))) + F.greatest(missing, F.lit(0.0))) / 2
+    return shares.groupBy("feed_idx", "week_start").agg(
+        F.sum("entries").alias("entries"), F.map_from_entries(F.collect_list(F.struct("lang", "share"))).alias("mix"),
+        drift.alias("drift"),
+    ).withColumn("drifted", F.col("drift") > threshold)
 
 
 def run_stats(entries: DataFrame, keywords: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:

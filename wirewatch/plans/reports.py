@@ -8,7 +8,7 @@ publication date and time, with unreadable dates last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirewatch.functions import dates, text
@@ -22,11 +22,6 @@ INSIGHT_INSTRUCTION = (
     "Based on the news summary above, state the emerging cybersecurity trend in two concise sentences."
 )
 
-REPORT_SCHEMA = (
-    "report_date date, article_no bigint, pub_date string, pub_time string, title string, "
-    "link string, summary string, source string"
-)
-
 # Arrival order of stored daily rows; NULLs sort first.
 STORE_ARRIVAL = ["collected_date", "fetched_at", "feed_idx", "entry_idx", "pub_date", "pub_time", "summary", "source"]
 
@@ -71,33 +66,52 @@ def weekly_report(daily: DataFrame, as_of, days: int = REPORT_DAYS, arrival: lis
     )
 
 
-def report_backfill(daily: DataFrame, days: int = REPORT_DAYS, arrival: list[str] | None = None) -> DataFrame:
-    """The weekly report of every date from the first to the last collection
-    day, as a daily scheduler would have written them.
+def report_articles(daily: DataFrame, days: int = REPORT_DAYS, arrival: list[str] | None = None) -> DataFrame:
+    """The articles of the weekly report of every date from the first to the last
+    collection day.
 
     Each stored row is fanned out to the (at most days + 1) report dates whose
     window holds it, which turns every report into an independent group of
     one shuffle instead of one job per date.
     """
-    arrival = arrival or STORE_ARRIVAL
     hi = latest_collected_date(daily)
-    if hi is None:
-        return daily.sparkSession.createDataFrame([], REPORT_SCHEMA)
     fanned = (
         daily.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .withColumn("report_date", F.date_add("collected_date", F.col("_k")))
-        .where(F.col("report_date") <= F.lit(hi))
+        .where(F.col("report_date") <= F.lit(hi).cast("date"))
         .drop("_k")
         .withColumn("link", text.null_as_empty("link"))
     )
-    kept = first_per_key(fanned, ["report_date", "title", "link"], [F.col(c).asc_nulls_first() for c in arrival])
-    kept = kept.withColumn("_ts", dates.article_time("pub_date", "pub_time"))
+    return first_per_key(fanned, ["report_date", "title", "link"], [F.col(c).asc_nulls_first() for c in arrival or STORE_ARRIVAL])
+
+
+def report_backfill(daily: DataFrame, days: int = REPORT_DAYS, arrival: list[str] | None = None) -> DataFrame:
+    """The weekly report of every date of the history, as a daily scheduler would have written them."""
+    kept = report_articles(daily, days, arrival).withColumn("_ts", dates.article_time("pub_date", "pub_time"))
     numbered = number_rows(kept, newest_first_order(arrival), by=["report_date"])
     return numbered.select(
         "report_date", "article_no", "pub_date", "pub_time", "title", "link", "summary", "source"
     )
 
 
+def report_diffs(reports: DataFrame) -> DataFrame:
+    """Per report date, the articles that entered since the report before it, and those that left.
+
+    Articles are the same if title and link are equal. In the first report all entered."""
+    days = reports.select("report_date").distinct()
+    # One row per report: this window is as long as there are days.
+    following = days.withColumn("next_date", F.lead("report_date").over(Window.orderBy("report_date")))
+    fields = ["pub_date", "pub_time", "title", "link", "summary", "source"]
+    old = reports.join(F.broadcast(following.where("next_date IS NOT NULL")), "report_date").select(
+        F.col("next_date").alias("report_date"), F.lit("left").alias("change"), *fields
+    )
+    both = reports.select("report_date", F.lit("entered").alias("change"), *fields).unionByName(old)
+    once = both.groupBy("report_date", "title", "link").agg(
+        F.count(F.lit(1)).alias("n"), F.first(F.struct("change", "pub_date", "pub_time", "summary", "source")).alias("r")
+    ).where("n = 1")
+    return once.select("report_date", "r.change", "r.pub_date", "r.pub_time", "title", "link", "r.summary", "r.source")
+
+
 def top_articles(reports: DataFrame, n: int = TOP_N) -> DataFrame:
     """The first ``n`` rows of every report, before any filter."""
     return reports.where(F.col("article_no") <= n)

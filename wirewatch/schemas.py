@@ -60,6 +60,34 @@ WEEKLY_REPORTS = _schema(
     ("summary", StringType()), ("source", StringType()),
 )
 
+NEWS_FILES = _schema(
+    ("file_id", LongType()), ("file_name", StringType()), ("modified_at", TimestampType()), ("body", StringType()),
+)
+
+REPORT_LANGS = _schema(("report_id", LongType()), ("article_no", LongType()), ("lang", StringType()))
+
+TRANSLATIONS = _schema(("pair_id", LongType()), ("ko", StringType()), ("en", StringType()))
+
+# The daily store as collection writes it, with the entry each row came from.
+COLLECTED_ARTICLES = _schema(
+    ("collected_date", DateType()), ("title", StringType()), ("link", StringType()), ("pub_date", StringType()),
+    ("pub_time", StringType()), ("summary", StringType()), ("source", StringType()), ("fetched_at", TimestampType()),
+    ("feed_idx", LongType()), ("entry_idx", LongType()), ("entry_id", LongType()), ("date_imputed", BooleanType()),
+)
+
+# Weekly reports as the report job stores them.
+STORED_REPORTS = _schema(
+    ("report_date", DateType()), ("article_no", LongType()), ("pub_date", StringType()), ("pub_time", StringType()),
+    ("title", StringType()), ("link", StringType()), ("summary", StringType()), ("source", StringType()),
+)
+
+# What the streaming jobs store per batch.
+HOURLY_COUNTS = _schema(("keyword_id", LongType()), ("hour_start", TimestampType()), ("entries", LongType()))
+BATCH_HEALTH = _schema(
+    ("batch_id", LongType()), ("feed_idx", LongType()), ("fetches", LongType()), ("failed", LongType()),
+    ("trailing", LongType()), ("last_ok_at", TimestampType()),
+)
+
 TABLES = {
     "feeds": FEEDS,
     "keywords": KEYWORDS,
@@ -68,9 +96,7 @@ TABLES = {
     "entry_langs": ENTRY_LANGS,
     "daily_articles": DAILY_ARTICLES,
     "weekly_reports": WEEKLY_REPORTS,
+    "news_files": NEWS_FILES,
+    "report_langs": REPORT_LANGS,
+    "translations": TRANSLATIONS,
 }
-
-# Column order of the daily article store.
-DAILY_COLUMNS = [f.name for f in DAILY_ARTICLES.fields]
-# Column order of a weekly report.
-REPORT_COLUMNS = ["report_date", "article_no", "pub_date", "pub_time", "title", "link", "summary", "source"]

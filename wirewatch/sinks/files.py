@@ -1,18 +1,18 @@
-"""Writers: the partitioned daily store and named single-file exports.
+"""Named exports: spreadsheet-ready CSV files and texts.
 
-Named exports (a spreadsheet-ready CSV, one digest text per report) are
-written by Spark as one ordered part file, then renamed through the Hadoop
-FileSystem API, which works the same on local disk, HDFS or object stores.
+Spark writes each export as one ordered part file, which is then renamed
+through the Hadoop FileSystem API; that works the same on local disk, HDFS or
+object stores.
 The UTF-8 byte-order mark is written as the first character of the header.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirewatch import schemas
-
 BOM = "﻿"
 
 _CSV_WRITE = {
@@ -22,51 +22,40 @@ _CSV_WRITE = {
 }
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _single_file(spark: SparkSession, staging: str, target: str, suffix: str) -> str:
-    """Move the one part file Spark wrote under ``staging`` to ``target``,
-    replacing an earlier file of that name, then drop the staging folder
-    (which this module created)."""
-    fs, stage_p, jvm = _fs(spark, staging)
+def _single_file(spark: SparkSession, staging: str, target: str) -> str:
+    """Move the one part file Spark wrote under ``staging`` to ``target``, in place
+    of an earlier export of that name, then drop the staging folder."""
+    fs, stage_p, jvm = filesystem(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(stage_p) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file under {staging}, found {len(parts)}")
-    target_p = jvm.org.apache.hadoop.fs.Path(target)
+    target_p = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(target))
     fs.mkdirs(target_p.getParent())
-    if fs.exists(target_p):
-        fs.delete(target_p, False)
-    if not fs.rename(parts[0], target_p):
-        raise RuntimeError(f"could not move export to {target}")
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(parts[0]), target_p, options)
     fs.delete(stage_p, True)
     return target
 
 
-def export_csv(df: DataFrame, order: list, folder: str, file_name: str) -> str:
-    """Write ``df`` as ``folder/file_name``: UTF-8 with byte-order mark, a
-    header, rows in ``order``. Fields with commas, quotes or line breaks are
-    quoted with inner quotes doubled; NULL and '' are both empty fields. An
-    empty frame still gets its header."""
-    spark = df.sparkSession
-    cols = df.columns
-    out = df.select(*[F.col(c).alias(BOM + c if i == 0 else c) for i, c in enumerate(cols)])
-    staging = f"{folder.rstrip('/')}/_staging_{file_name}"
-    out.orderBy(*order).coalesce(1).write.mode("overwrite").options(**_CSV_WRITE).csv(staging)
-    return _single_file(spark, staging, f"{folder.rstrip('/')}/{file_name}", ".csv")
-
-
 def export_csv_ordered(df: DataFrame, order_col: str, columns: list[str], folder: str, file_name: str) -> str:
-    """``export_csv`` of ``columns`` with rows in ``order_col`` order (the
-    ordering column itself is not written)."""
+    """Write ``columns`` as ``folder/file_name``: UTF-8 with byte-order mark, a
+    header, rows in ``order_col`` order. Fields with commas, quotes or line breaks
+    are quoted with inner quotes doubled; NULL and '' are both empty fields. An
+    empty frame still gets its header."""
     spark = df.sparkSession
     out = df.select(F.col(order_col).alias("_order"), *[F.col(c).alias(BOM + c if i == 0 else c) for i, c in enumerate(columns)])
-    staging = f"{folder.rstrip('/')}/_staging_{file_name}"
-    out.repartition(1).sortWithinPartitions("_order").drop("_order").write.mode("overwrite").options(**_CSV_WRITE).csv(staging)
-    return _single_file(spark, staging, f"{folder.rstrip('/')}/{file_name}", ".csv")
+    staging = f"{folder.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+    out.repartition(1).sortWithinPartitions("_order").drop("_order").write.options(**_CSV_WRITE).csv(staging)
+    return _single_file(spark, staging, f"{folder.rstrip('/')}/{file_name}")
 
 
 def read_export_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -79,65 +68,50 @@ def read_export_csv(spark: SparkSession, path: str, columns: list[str]) -> DataF
     return df.select("row_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
-def export_text(df: DataFrame, text_col: str, folder: str, file_name: str) -> str:
-    """Write the single row's ``text_col`` as the UTF-8 file ``folder/file_name``."""
-    staging = f"{folder.rstrip('/')}/_staging_{file_name}"
-    df.select(text_col).coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(staging)
-    return _single_file(df.sparkSession, staging, f"{folder.rstrip('/')}/{file_name}", ".txt")
-
+def export_each(rows: DataFrame, by: str, headers: dict[str, str], names: dict[str, str], folder: str) -> list[str]:
+    """Write one CSV per value of ``by``, named by ``names``, in the format of
+    ``export_csv_ordered``; a value without rows gets a file with the header.
 
-def write_daily_store(rows: DataFrame, path: str, mode: str = "append") -> None:
-    """Append rows to the daily store, one folder per collected_date."""
-    rows.select(*schemas.DAILY_COLUMNS).write.mode(mode).partitionBy("collected_date").parquet(path)
-
-
-def read_daily_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.DAILY_ARTICLES).parquet(path).select(*schemas.DAILY_COLUMNS)
+    ``headers`` maps the columns to write, which also order the rows, to their
+    headings. One Spark job writes all files, a task per file; only the renames run
+    one by one."""
+    spark = rows.sparkSession
+    staging = f"{folder.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+    marks = spark.createDataFrame([(k,) for k in names], "_by string")
+    # The heading is an ordinary first record, so that files without rows have one too.
+    titles = [F.lit(BOM + h if i == 0 else h).alias(c) for i, (c, h) in enumerate(headers.items())]
+    heading = marks.select("_by", F.lit(0).alias("_rank"), *titles)
+    records = rows.select(F.col(by).cast("string").alias("_by"), F.lit(1).alias("_rank"), *headers)
+    (
+        heading.unionByName(records).repartition("_by").sortWithinPartitions("_by", "_rank", *headers).drop("_rank")
+        .write.partitionBy("_by").options(**{**_CSV_WRITE, "header": "false"}).csv(staging)
+    )
+    return _named_files(spark, staging, names, folder)
+
+
+def export_texts(rows: DataFrame, by: str, text_col: str, names: dict, folder: str) -> list[str]:
+    """Write the text of every row as a UTF-8 file named ``names[<value of by>]``."""
+    staging = f"{folder.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+    out = rows.select(F.col(by).cast("string").alias("_by"), F.col(text_col).alias("value")).repartition("_by")
+    out.write.partitionBy("_by").option("lineSep", "\n").text(staging)
+    return _named_files(rows.sparkSession, staging, names, folder)
+
+
+def _named_files(spark: SparkSession, staging: str, names: dict, folder: str) -> list[str]:
+    """Move the file of each ``_by=<key>`` folder to its name, then drop the staging folder."""
+    done = [
+        _single_file(spark, f"{staging}/_by={key}", f"{folder.rstrip('/')}/{name}") for key, name in names.items()
+    ]
+    fs, stage_p, _ = filesystem(spark, staging)
+    fs.delete(stage_p, True)
+    return done
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = filesystem(spark, path)
     return fs.exists(p)
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = filesystem(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
-def new_store_rows(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """New rows whose (collected_date, title, link with NULL as '') is not
-    stored yet. Comparison is exact; stored titles are not re-cleaned."""
-    keys = stored.select(
-        "collected_date", F.col("title").alias("_t"), F.coalesce("link", F.lit("")).alias("_l")
-    ).distinct()
-    cand = new_rows.withColumn("link", F.coalesce("link", F.lit("")))
-    cond = [cand.collected_date == keys.collected_date, cand.title.eqNullSafe(keys._t), cand.link == keys._l]
-    return cand.join(keys, cond, "left_anti")
-
-
-def upsert_daily(spark: SparkSession, new_rows: DataFrame, path: str) -> int:
-    """Merge a run into the store: stored rows win; only new keys are appended
-    to their collected_date folders. An empty run writes nothing. Running it
-    again with the same rows adds nothing. Returns the rows appended."""
-    rows = new_rows.select(*schemas.DAILY_COLUMNS)
-    if store_exists(spark, path):
-        rows = new_store_rows(read_daily_store(spark, path), rows)
-    if rows.limit(1).count() == 0:
-        return 0
-    n = rows.count()
-    write_daily_store(rows, path)
-    return n
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_col: str = "collected_date") -> None:
-    """Rewrite exactly the partitions present in ``rows`` (dynamic partition
-    overwrite): files are staged and moved into place at job commit, so a
-    stopped job leaves the old partitions readable and a rerun completes it."""
-    spark = rows.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
