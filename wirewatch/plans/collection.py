@@ -73,7 +73,11 @@ def collect_daily(entries: DataFrame, keywords: DataFrame, id_col: str = "entry_
     row in arrival order (fetched_at, feed_idx, entry_idx, id) survives.
     Titles compare exactly: case and inner spaces matter.
     """
-    kept = relevant_recent(normalize_entries(entries, id_col), keywords, hours)
+    return first_arrivals(relevant_recent(normalize_entries(entries, id_col), keywords, hours), id_col)
+
+
+def first_arrivals(kept: DataFrame, id_col: str = "entry_id") -> DataFrame:
+    """The first of ``kept`` per day, title and link, with the columns of the daily store."""
     first = first_per_key(
         kept,
         ["collected_date", "title", "link"],
