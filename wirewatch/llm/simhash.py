@@ -17,11 +17,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from wirewatch.operators.graph import link_components
+from wirewatch.operators.ordering import first_per_key
 from wirewatch.session import store_table
 
 SHINGLE_WORDS = 3
@@ -152,36 +153,49 @@ def fingerprint_links(codes: DataFrame, radius: int = RADIUS, tree_rows: int = T
     return links
 
 
+def _members(documents: DataFrame, words: int, radius: int) -> DataFrame:
+    """Every row's doc_id, digest of its text, fingerprint code, group and the group's smallest doc_id.
+
+    Groups are built on fingerprints, not on ids: rows that share a doc_id but not
+    their text may be in different groups."""
+    docs = documents.select("doc_id", F.xxhash64("text").alias("digest"), fingerprints(words)("text").alias("code"))
+    docs = store_table(docs, "fingerprints")
+    codes = docs.groupBy("code").agg(F.min("doc_id").alias("id"))
+    found = link_components(fingerprint_links(codes.select("code", F.col("code").alias("id")), radius))
+    linked = codes.join(found, F.col("code") == F.col("node")).groupBy("component").agg(F.min("id").alias("first"))
+    groups = codes.join(found.join(linked, "component"), F.col("code") == F.col("node"), "left").select(
+        "code", F.coalesce("component", "code").alias("group"),
+        F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("first")).alias("component_id"),
+    )
+    return docs.join(groups, "code")
+
+
 def simhash_components(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or over others.
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest
     doc_id of the group. Empty and NULL texts have fingerprint zero and link as
     any other. Rows without a doc_id get the group's id, NULL if it has none."""
-    docs = store_table(documents.select("doc_id", fingerprints(words)("text").alias("code")), "fingerprints")
-    codes = docs.groupBy("code").agg(F.min("doc_id").alias("id"))
-    found = link_components(fingerprint_links(codes.where(F.col("id").isNotNull()), radius))
-    groups = codes.join(found, F.col("id") == F.col("node"), "left").select(
-        "code", F.coalesce("component", "id").alias("component_id")
-    )
-    return docs.join(groups, "code").select(
+    return _members(documents, words, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_per_component(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The documents without near-copies: of each group the smallest doc_id stays.
-
-    Rows that repeat a doc_id count as copies too; rows without one all stay."""
-    groups = simhash_components(documents, words, radius)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    same_id = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return (
-        documents.join(copies, "doc_id", "left_anti")
-        .select("*", same_id.alias("_repeat"))
-        .where((F.col("_repeat") == 1) | F.col("doc_id").isNull())
-        .select(*documents.columns)
-    )
+    """The documents without near-copies: of each group one row with the smallest doc_id stays.
+
+    Rows without a doc_id go if their group has a row with one. Only groups in
+    which several rows have the smallest doc_id are shuffled with their texts."""
+    members = store_table(_members(documents, words, radius).select("doc_id", "digest", "group", "component_id"), "members")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    tied = members.where(is_first).groupBy("group").count().where(F.col("count") > 1)
+    tied = members.where(is_first).join(tied, "group", "left_semi").select("doc_id", "digest", "group").distinct()
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("own"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("digest"))
+    others = members.where(~is_first).select("doc_id", "digest").unionByName(tied.select("doc_id", "digest"))
+    once = rows.join(others, same, "left_anti").select("row")
+    again = first_per_key(rows.join(tied, same), ["group"], [F.col("own")]).select("row")
+    return once.unionByName(again).select("row.*")
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
