@@ -127,13 +127,11 @@ def candidates(query: list[list[set[bytes]]], postings: dict[bytes, np.ndarray],
     return both([reduce(np.union1d, [both([postings[g] for g in sorted(option)]) for option in options]) for options in query])
 
 
-def secret_spans(rules: dict = RULES):
-    """Column function: the secrets of a text as (kind, start, end) in code points, end exclusive.
-
-    Spans come by start, then in the order of ``rules``. NULL counts as empty."""
+def _finder(rules: dict):
+    """Function of an array of texts: per text its secrets as (start, place of the rule, end), sorted."""
     kinds = list(rules)
 
-    def compute(texts: pa.Array) -> pa.Array:
+    def find(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
         queries = {k: trigram_query(p) for k, (p, _, _) in rules.items()}
         index = BlockIndex(sorted({g for q in queries.values() for options in q for o in options for g in o}))
         exact = {k: re.compile(p, re.ASCII) for k, (p, _, _) in rules.items()}
@@ -149,12 +147,43 @@ def secret_spans(rules: dict = RULES):
                         continue
                     text = raw[at[row] : at[row + 1]].decode()
                     found[first + row] += [(m.start(), order, m.end()) for m in exact[kind].finditer(text) if m.end(group) - m.start(group) >= least]
-        return pa.array([[{"kind": kinds[o], "start": s, "end": e} for s, o, e in sorted(f)] for f in found], pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})))
+        return [sorted(f) for f in found]
+
+    return find
+
+
+def secret_spans(rules: dict = RULES):
+    """Column function: the secrets of a text as (kind, start, end) in code points, end exclusive.
+
+    Spans come by start, then in the order of ``rules``. NULL counts as empty."""
+    kinds, find = list(rules), _finder(rules)
+
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"kind": kinds[o], "start": s, "end": e} for s, o, e in f] for f in find(texts)], pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})))
 
     compute.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(compute, SPANS)
 
 
+def masked_text(rules: dict = RULES, mask: str = MASK):
+    """Column function: a text with ``mask`` for each stretch of secrets; NULL if it has none."""
+    find = _finder(rules)
+
+    def compute(texts: pa.Array) -> pa.Array:
+        out = []
+        for value, spans in zip(texts, find(texts)):
+            text, parts, done = value.as_py() if spans else "", [], 0
+            for start, _, end in spans:
+                if start >= done:
+                    parts += [text[done:start], mask]
+                done = max(done, end)
+            out.append("".join(parts) + text[done:] if spans else None)
+        return pa.array(out, pa.string())
+
+    compute.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(compute, StringType())
+
+
 def scan_documents(documents: DataFrame) -> DataFrame:
     """Count and list the secrets of every text.
 
@@ -175,22 +204,10 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     """The documents with every secret replaced by ``<secret>``; overlapping secrets are replaced as one.
 
     ``n_chars`` follows the new text. Texts without secrets stay as they are."""
-    start = lambda acc, s: F.greatest(acc["done"], s["start"])
-    step = lambda acc, s: F.when(s["end"] <= acc["done"], acc).otherwise(
-        F.struct(
-            F.concat(acc["text"], F.when(s["start"] >= acc["done"], F.concat(F.col("text").substr(acc["done"] + 1, s["start"] - acc["done"]), F.lit(MASK))).otherwise("")).alias("text"),
-            s["end"].alias("done"),
-        )
-    )
-    whole = lambda acc: F.concat(acc["text"], F.col("text").substr(acc["done"] + 1, F.length("text")))
-    masked = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("done")), step, whole)
-    names = documents.columns
-    clean = F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))
-    out = documents.select("*", secret_spans()("text").alias("_spans")).select(
-        *[clean.alias("text") if c == "text" else F.col(c) for c in names], (F.size("_spans") > 0).alias("_masked")
-    )
-    return out.select(
-        *[F.when(F.col("_masked"), F.length("text")).otherwise(F.col(c)).cast(documents.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in names]
+    masked = F.col("_masked")
+    new = {"text": masked, "n_chars": F.length(masked)}
+    return documents.select("*", masked_text()("text").alias("_masked")).select(
+        *[F.when(masked.isNotNull(), new[c].cast(t.dataType)).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c, t in zip(documents.columns, documents.schema)]
     )
 
 
