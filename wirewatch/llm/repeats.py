@@ -11,7 +11,8 @@ the ``GRAM``-byte strings in it. Neighbouring strings mostly share it, and such
 run is indexed as one entry, with a key made of the anchor and of the run's
 whole text. Equal keys mean that every string of the run repeats. Where only the
 anchor is equal, as at the ends of a repeated passage, the strings themselves
-are compared.
+are compared: anchor by anchor, or string by string where a frequent phrase is the
+anchor of very many runs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -35,6 +37,8 @@ GRAM = 24
 BATCHES = 2
 MOST_STARTS = 64  # strings in a run; text with a short period would make endless ones
 TEXT_BITS = 28  # of a key that stand for the run's text; the others stand for its anchor
+BUSY_RUNS = 20_000  # of one anchor; the strings of more are grouped on their own
+SPAN_ROWS = 50_000  # found spans that a task passes on at a time
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 REMOVAL = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept_sha256", StringType())])
@@ -87,11 +91,12 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(keys[order]), pa.array(docs[order]), pa.array(lane[order].astype(np.int32))], ["key", "doc", "lane"])
 
 
-def _merge(batch: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _merge(batch: DataFrame, levels: list[DataFrame], busy_runs: int) -> DataFrame:
     """Merge a batch's entries with the levels by key.
 
     Adds ``repeat`` (an earlier document has the run), ``edge`` (the earliest run
-    with its text, but others share its anchor) and ``new`` (from the batch)."""
+    with its text, but others share its anchor), ``busy`` (over ``busy_runs`` runs
+    share it) and ``new`` (from the batch)."""
     rows = batch.withColumn("new", F.lit(True))
     for level in levels:
         rows = rows.unionByName(level.select("key", "doc", F.lit(0).alias("lane"), F.lit(False).alias("new")))
@@ -99,16 +104,17 @@ def _merge(batch: DataFrame, levels: list[DataFrame]) -> DataFrame:
     rows = rows.withColumn("anchor", F.shiftright("key", TEXT_BITS))
     same_text, same_anchor = Window.partitionBy("lane", "anchor", "key"), Window.partitionBy("lane", "anchor")
     return rows.repartition("lane", "anchor").select("*", F.min("doc").over(same_text).alias("first")).select(
-        "*", (F.min("key").over(same_anchor) != F.max("key").over(same_anchor)).alias("mixed")
+        "*", (F.min("key").over(same_anchor) != F.max("key").over(same_anchor)).alias("mixed"),
+        (F.count(F.lit(1)).over(same_anchor) > busy_runs).alias("busy"),
     ).select(
-        "key", "doc", "new",
+        "key", "doc", "new", "busy",
         ((F.col("lane") > 0) | (F.col("first") < F.col("doc"))).alias("repeat"),
         ((F.col("lane") == 0) & (F.col("first") == F.col("doc")) & F.col("mixed")).alias("edge"),
     )
 
 
-def repeated_runs(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Keys of repeated and edge runs per document: doc, repeats and edges (arrays of keys)."""
+def repeated_runs(documents: DataFrame, batches: int = BATCHES, busy_runs: int = BUSY_RUNS) -> DataFrame:
+    """Keys of repeated and edge runs per document: doc, repeats, edges and busy (edges of busy anchors)."""
     shares = [i / batches for i in range(1, batches)]
     cuts = sorted(set(documents.agg(F.percentile_approx("doc_id", shares)).first()[0] or [])) if shares else []
     family: list[tuple[int, DataFrame]] = []  # size in batches, level
@@ -117,35 +123,41 @@ def repeated_runs(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
         part = documents.where(F.col("doc_id").isNotNull())
         part = part if low is None else part.where(F.col("doc_id") > low)
         part = part if high is None else part.where(F.col("doc_id") <= high)
-        merged = _merge(part.select("doc_id", "text").mapInArrow(_entries, "key long, doc long, lane int"), [level for _, level in family])
+        merged = _merge(part.select("doc_id", "text").mapInArrow(_entries, "key long, doc long, lane int"), [level for _, level in family], busy_runs)
         marked = F.col("edge") | F.col("repeat") & F.col("new")
         if i == len(cuts):  # nothing will be compared with the last batch
             merged = merged.where(marked)
         merged = store_table(merged, "repeat-level")
-        marks = merged.where(marked).select("doc", "key", "repeat")
+        marks = merged.where(marked).select("doc", "key", "repeat", "busy")
         found = marks if found is None else found.unionByName(marks)
         family.append((1, merged.where("new and not repeat").select("key", "doc")))
         while i < len(cuts) and len(family) > 1 and family[-1][0] == family[-2][0]:
             (size, a), (_, b) = family.pop(), family.pop()
             family.append((2 * size, store_table(a.unionByName(b).repartitionByRange("key").sortWithinPartitions("key"), "repeat-level")))
+    edge = lambda busy: F.collect_set(F.when(~F.col("repeat") & (F.col("busy") == busy), F.col("key")))
     return store_table(
         found.groupBy("doc").agg(
-            F.collect_list(F.when(F.col("repeat"), F.col("key"))).alias("repeats"), F.collect_set(F.when(~F.col("repeat"), F.col("key"))).alias("edges")
+            F.collect_list(F.when(F.col("repeat"), F.col("key"))).alias("repeats"), edge(False).alias("edges"), edge(True).alias("busy")
         ),
         "repeats",
     )
 
 
 def _edge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of edge runs: anchor, doc, start, text."""
+    """The texts of edge runs: anchor, doc, start, text. Of busy anchors, each string is a row, with its hash as anchor."""
     for batch in batches:
-        ids, edges, out = batch.column("doc_id").to_pylist(), batch.column("edges"), []
+        ids, edges, busy, out = batch.column("doc_id").to_pylist(), batch.column("edges"), batch.column("busy"), []
         for row, data, at in text_slices(batch.column("text")):
             for i in range(len(at) - 1):
                 own = data[at[i] : at[i + 1]]
                 keys, first, last = runs(own)
                 for r in np.flatnonzero(np.isin(keys, edges[row + i].values.to_numpy())).tolist():
                     out.append((int(keys[r]) >> TEXT_BITS, ids[row + i], int(first[r]), own[first[r] : last[r] + LENGTH].tobytes()))
+                for r in np.flatnonzero(np.isin(keys, busy[row + i].values.to_numpy())).tolist() if len(busy[row + i]) else ():
+                    text = own[first[r] : last[r] + LENGTH].tobytes()
+                    for at_string in range(len(text) - LENGTH + 1):
+                        string = text[at_string : at_string + LENGTH]
+                        out.append((xxhash.xxh64_intdigest(string) >> 1, ids[row + i], int(first[r]) + at_string, string))
         if out:
             yield pa.record_batch([pa.array(c) for c in zip(*out)], ["anchor", "doc", "start", "text"])
 
@@ -168,6 +180,9 @@ def _edge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     if hit:
                         spans.append((doc, start + places[0], start + places[-1] + LENGTH))
             seen.update(new)
+            if len(spans) >= SPAN_ROWS:
+                yield pa.record_batch([pa.array(c) for c in zip(*spans)], ["doc", "start", "end"])
+                spans = []
         if spans:
             yield pa.record_batch([pa.array(c) for c in zip(*spans)], ["doc", "start", "end"])
 
@@ -198,15 +213,15 @@ def _remove():
     return F.arrow_udf(compute, REMOVAL)
 
 
-def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
+def remove_repeats(documents: DataFrame, batches: int = BATCHES, busy_runs: int = BUSY_RUNS) -> DataFrame:
     """Remove every byte that a 50-byte string covers which also starts in a document of smaller doc_id.
 
     Texts are compared as UTF-8 bytes, as they came in. Returns doc_id, n_bytes,
     n_removed, n_spans (removed stretches) and kept_sha256 (digest of the rest). A
     NULL text is empty; rows without a doc_id lose nothing and match nothing."""
     texts = documents.select("doc_id", "text")
-    marks = repeated_runs(texts, batches)
-    edges = texts.join(marks.where(F.size("edges") > 0).select(F.col("doc").alias("doc_id"), "edges"), "doc_id")
+    marks = repeated_runs(texts, batches, busy_runs)
+    edges = texts.join(marks.where((F.size("edges") > 0) | (F.size("busy") > 0)).select(F.col("doc").alias("doc_id"), "edges", "busy"), "doc_id")
     edge_texts = edges.mapInArrow(_edge_texts, "anchor long, doc long, start long, text binary")
     spans = edge_texts.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_edge_repeats, "doc long, start long, end long")
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
