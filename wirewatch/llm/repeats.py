@@ -100,16 +100,23 @@ def _merge(batch: DataFrame, levels: list[DataFrame], busy_runs: int) -> DataFra
     rows = batch.withColumn("new", F.lit(True))
     for level in levels:
         rows = rows.unionByName(level.select("key", "doc", F.lit(0).alias("lane"), F.lit(False).alias("new")))
-    # A column of its own lets both windows share one sort.
-    rows = rows.withColumn("anchor", F.shiftright("key", TEXT_BITS))
-    same_text, same_anchor = Window.partitionBy("lane", "anchor", "key"), Window.partitionBy("lane", "anchor")
-    return rows.repartition("lane", "anchor").select("*", F.min("doc").over(same_text).alias("first")).select(
-        "*", (F.min("key").over(same_anchor) != F.max("key").over(same_anchor)).alias("mixed"),
-        (F.count(F.lit(1)).over(same_anchor) > busy_runs).alias("busy"),
-    ).select(
-        "key", "doc", "new", "busy",
-        ((F.col("lane") > 0) | (F.col("first") < F.col("doc"))).alias("repeat"),
-        ((F.col("lane") == 0) & (F.col("first") == F.col("doc")) & F.col("mixed")).alias("edge"),
+    # Sorted by anchor first: nearly all rows are in lane 0, so that it would tell the sort little.
+    by_key = Window.partitionBy("anchor", "lane").orderBy("key", "doc")
+    anchor = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.col("last_key").eqNullSafe(F.col("key"))
+    return (
+        rows.withColumn("anchor", F.shiftright("key", TEXT_BITS))
+        .repartition("anchor", "lane")
+        .select(
+            "*", F.lag("key").over(by_key).alias("last_key"), F.lag("doc").over(by_key).alias("last_doc"),
+            F.min("key").over(anchor).alias("low"), F.max("key").over(anchor).alias("high"), F.count(F.lit(1)).over(anchor).alias("runs"),
+        )
+        .where(~(known & F.col("last_doc").eqNullSafe(F.col("doc"))))  # rows that share a doc_id
+        .select(
+            "key", "doc", "new", (F.col("runs") > busy_runs).alias("busy"),
+            ((F.col("lane") > 0) | known).alias("repeat"),
+            ((F.col("lane") == 0) & ~known & (F.col("low") != F.col("high"))).alias("edge"),
+        )
     )
 
 
