@@ -184,15 +184,15 @@ def simhash_components(documents: DataFrame, words: int = SHINGLE_WORDS, radius:
 def keep_one_per_component(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The documents without near-copies: of each group one row with the smallest doc_id stays.
 
-    Rows without a doc_id go if their group has a row with one. Only groups in
-    which several rows have the smallest doc_id are shuffled with their texts."""
+    Rows without a doc_id go if their group has a row with one."""
     members = store_table(_members(documents, words, radius).select("doc_id", "digest", "group", "component_id"), "members")
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     tied = members.where(is_first).groupBy("group").count().where(F.col("count") > 1)
-    tied = members.where(is_first).join(tied, "group", "left_semi").select("doc_id", "digest", "group").distinct()
+    # Stored, so that Spark knows their sizes and shuffles the texts only if these lists are long.
+    tied = store_table(members.where(is_first).join(tied, "group", "left_semi").select("doc_id", "digest", "group").distinct(), "tied")
     rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("own"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("digest"))
-    others = members.where(~is_first).select("doc_id", "digest").unionByName(tied.select("doc_id", "digest"))
+    others = store_table(members.where(~is_first).select("doc_id", "digest").unionByName(tied.select("doc_id", "digest")), "copies")
     once = rows.join(others, same, "left_anti").select("row")
     again = first_per_key(rows.join(tied, same), ["group"], [F.col("own")]).select("row")
     return once.unionByName(again).select("row.*")
