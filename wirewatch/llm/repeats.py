@@ -8,9 +8,10 @@ merge. So every entry is rewritten a logarithmic number of times.
 
 Anchors: each string of ``LENGTH`` bytes is represented by the smallest hash of
 the ``GRAM``-byte strings in it. Neighbouring strings mostly share it, and such a
-run is indexed as one entry, with a key made of the anchor and of the run's
-whole text. Equal keys mean that every string of the run repeats. Where only the
-anchor is equal, as at the ends of a repeated passage, the strings themselves
+run is indexed as one entry, whose key is the anchor and a 60-bit hash of the run's
+whole text. Equal keys mean that every string of the run repeats. The hash is wide
+because a phrase with n contexts makes n * n / 2 pairs of runs that it must tell
+apart. Where only the anchor is equal, as at the ends of a repeated passage, the strings themselves
 are compared: anchor by anchor, or string by string where a frequent phrase is the
 anchor of very many runs.
 """
@@ -36,7 +37,7 @@ LENGTH = 50
 GRAM = 24
 BATCHES = 2
 MOST_STARTS = 64  # strings in a run; text with a short period would make endless ones
-TEXT_BITS = 28  # of a key that stand for the run's text; the others stand for its anchor
+ANCHOR_BITS = 4  # at the end of a text hash; 32 more bits of the anchor have a column of their own
 BUSY_RUNS = 20_000  # of one anchor; the strings of more are grouped on their own
 SPAN_ROWS = 50_000  # found spans that a task passes on at a time
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -44,11 +45,11 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 REMOVAL = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept_sha256", StringType())])
 
 
-def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first and last start of every run of ``LENGTH``-byte strings that share an anchor."""
+def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, text hash, first and last start of every run of ``LENGTH``-byte strings that share an anchor."""
     n, width = len(data) - GRAM + 1, LENGTH - GRAM + 1
     if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 3
+        return np.zeros(0, np.int32), *(np.zeros(0, np.int64),) * 3
     words = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64).ravel()
     gram = np.zeros(n, np.uint64)
     for at in range(0, GRAM, 8):
@@ -64,15 +65,18 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if (ends - first).max() > MOST_STARTS:
         first = np.concatenate([np.arange(a, b, MOST_STARTS) for a, b in zip(first, ends)])
         ends = np.append(first[1:], len(least))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(gram, dtype=np.uint64)])
-    text = (sums[ends - 1 + width] - sums[first] + (ends - first).astype(np.uint64)) * _MIX
-    anchor = least[first] * _MIX
-    key = anchor >> np.uint64(TEXT_BITS) << np.uint64(TEXT_BITS) | text >> np.uint64(64 - TEXT_BITS)
-    return key.view(np.int64), first, ends - 1
+    # The run's length, then substrings in order that cover all of it; the last ones end where it ends.
+    text, last = (ends - first).astype(np.uint64), ends - 1 + LENGTH - GRAM
+    for at in range(0, MOST_STARTS + LENGTH - 1, GRAM):
+        text = (text ^ gram[np.minimum(first + at, last)]) * _MIX
+        text ^= text >> np.uint64(32)
+    anchor, low = least[first] * _MIX, np.uint64(ANCHOR_BITS)
+    text = text >> low << low | anchor >> np.uint64(32 - ANCHOR_BITS) & np.uint64((1 << ANCHOR_BITS) - 1)
+    return (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32), text.view(np.int64), first, ends - 1
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index entries (key, doc, lane) of the texts.
+    """Index entries (run, anchor, doc, lane) of the texts; ``run`` is the hash of a run's text.
 
     An entry that repeats one of a smaller doc_id close by is known to be a
     repeat; it gets a lane of its own, so that a passage found everywhere does not
@@ -80,15 +84,19 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for row, data, at in text_slices(batch.column("text")):
-            own = [np.unique(runs(data[a:b])[0]) for a, b in zip(at, at[1:])]
-            keys, docs = np.concatenate(own), np.repeat(ids[row : row + len(own)], [len(k) for k in own])
-            order = np.lexsort((docs, keys))
-            keys, docs = keys[order], docs[order]
-            new = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
-            first = docs[np.flatnonzero(new)][np.cumsum(new) - 1] if len(keys) else docs
-            lane = np.where(docs > first, 1 + (docs & 0xFFFF), 0)
-            order = np.argsort(docs, kind="stable")
-            yield pa.record_batch([pa.array(keys[order]), pa.array(docs[order]), pa.array(lane[order].astype(np.int32))], ["key", "doc", "lane"])
+            by_doc = np.argsort(ids[row : row + len(at) - 1], kind="stable")
+            own = [runs(data[at[i] : at[i + 1]]) for i in by_doc]
+            anchors, texts = (np.concatenate([r[column] for r in own]) for column in (0, 1))
+            docs = np.repeat(ids[row + by_doc], [len(r[0]) for r in own])
+            order = np.argsort(texts, kind="stable")
+            same, of = texts[order], docs[order]
+            new = np.ones(len(order), bool)
+            new[1:] = same[1:] != same[:-1]
+            first = of[np.flatnonzero(new)][np.cumsum(new) - 1]
+            new[1:] |= of[1:] != of[:-1]
+            lane, keep = np.zeros(len(order), np.int32), np.zeros(len(order), bool)
+            lane[order], keep[order] = np.where(of > first, 1 + (of & 0xFFFF), 0), new
+            yield pa.record_batch([pa.array(c[keep]) for c in (texts, anchors, docs, lane)], ["run", "anchor", "doc", "lane"])
 
 
 def _merge(batch: DataFrame, levels: list[DataFrame], busy_runs: int) -> DataFrame:
@@ -99,21 +107,20 @@ def _merge(batch: DataFrame, levels: list[DataFrame], busy_runs: int) -> DataFra
     share it) and ``new`` (from the batch)."""
     rows = batch.withColumn("new", F.lit(True))
     for level in levels:
-        rows = rows.unionByName(level.select("key", "doc", F.lit(0).alias("lane"), F.lit(False).alias("new")))
+        rows = rows.unionByName(level.select("run", "anchor", "doc", F.lit(0).alias("lane"), F.lit(False).alias("new")))
     # Sorted by anchor first: nearly all rows are in lane 0, so that it would tell the sort little.
-    by_key = Window.partitionBy("anchor", "lane").orderBy("key", "doc")
+    by_key = Window.partitionBy("anchor", F.col("run").bitwiseAND((1 << ANCHOR_BITS) - 1), "lane").orderBy("run", "doc")
     anchor = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    known = F.col("last_key").eqNullSafe(F.col("key"))
+    known = F.col("last_run").eqNullSafe(F.col("run"))
     return (
-        rows.withColumn("anchor", F.shiftright("key", TEXT_BITS))
-        .repartition("anchor", "lane")
+        rows.repartition("anchor", "lane")
         .select(
-            "*", F.lag("key").over(by_key).alias("last_key"), F.lag("doc").over(by_key).alias("last_doc"),
-            F.min("key").over(anchor).alias("low"), F.max("key").over(anchor).alias("high"), F.count(F.lit(1)).over(anchor).alias("runs"),
+            "*", F.lag("run").over(by_key).alias("last_run"), F.lag("doc").over(by_key).alias("last_doc"),
+            F.min("run").over(anchor).alias("low"), F.max("run").over(anchor).alias("high"), F.count(F.lit(1)).over(anchor).alias("runs"),
         )
         .where(~(known & F.col("last_doc").eqNullSafe(F.col("doc"))))  # rows that share a doc_id
         .select(
-            "key", "doc", "new", (F.col("runs") > busy_runs).alias("busy"),
+            "run", "anchor", "doc", "new", (F.col("runs") > busy_runs).alias("busy"),
             ((F.col("lane") > 0) | known).alias("repeat"),
             ((F.col("lane") == 0) & ~known & (F.col("low") != F.col("high"))).alias("edge"),
         )
@@ -121,7 +128,7 @@ def _merge(batch: DataFrame, levels: list[DataFrame], busy_runs: int) -> DataFra
 
 
 def repeated_runs(documents: DataFrame, batches: int = BATCHES, busy_runs: int = BUSY_RUNS) -> DataFrame:
-    """Keys of repeated and edge runs per document: doc, repeats, edges and busy (edges of busy anchors)."""
+    """Text hashes of repeated and edge runs per document: doc, repeats, edges and busy (edges of busy anchors)."""
     shares = [i / batches for i in range(1, batches)]
     cuts = sorted(set(documents.agg(F.percentile_approx("doc_id", shares)).first()[0] or [])) if shares else []
     family: list[tuple[int, DataFrame]] = []  # size in batches, level
@@ -130,21 +137,21 @@ def repeated_runs(documents: DataFrame, batches: int = BATCHES, busy_runs: int =
         part = documents.where(F.col("doc_id").isNotNull())
         part = part if low is None else part.where(F.col("doc_id") > low)
         part = part if high is None else part.where(F.col("doc_id") <= high)
-        merged = _merge(part.select("doc_id", "text").mapInArrow(_entries, "key long, doc long, lane int"), [level for _, level in family], busy_runs)
+        merged = _merge(part.select("doc_id", "text").mapInArrow(_entries, "run long, anchor int, doc long, lane int"), [level for _, level in family], busy_runs)
         marked = F.col("edge") | F.col("repeat") & F.col("new")
         if i == len(cuts):  # nothing will be compared with the last batch
             merged = merged.where(marked)
         merged = store_table(merged, "repeat-level")
-        marks = merged.where(marked).select("doc", "key", "repeat", "busy")
+        marks = merged.where(marked).select("doc", "run", "repeat", "busy")
         found = marks if found is None else found.unionByName(marks)
-        family.append((1, merged.where("new and not repeat").select("key", "doc")))
+        family.append((1, merged.where("new and not repeat").select("run", "anchor", "doc")))
         while i < len(cuts) and len(family) > 1 and family[-1][0] == family[-2][0]:
             (size, a), (_, b) = family.pop(), family.pop()
-            family.append((2 * size, store_table(a.unionByName(b).repartitionByRange("key").sortWithinPartitions("key"), "repeat-level")))
-    edge = lambda busy: F.collect_set(F.when(~F.col("repeat") & (F.col("busy") == busy), F.col("key")))
+            family.append((2 * size, store_table(a.unionByName(b).repartitionByRange("anchor", "run").sortWithinPartitions("anchor", "run"), "repeat-level")))
+    edge = lambda busy: F.collect_set(F.when(~F.col("repeat") & (F.col("busy") == busy), F.col("run")))
     return store_table(
         found.groupBy("doc").agg(
-            F.collect_list(F.when(F.col("repeat"), F.col("key"))).alias("repeats"), edge(False).alias("edges"), edge(True).alias("busy")
+            F.collect_list(F.when(F.col("repeat"), F.col("run"))).alias("repeats"), edge(False).alias("edges"), edge(True).alias("busy")
         ),
         "repeats",
     )
@@ -157,10 +164,10 @@ def _edge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, data, at in text_slices(batch.column("text")):
             for i in range(len(at) - 1):
                 own = data[at[i] : at[i + 1]]
-                keys, first, last = runs(own)
-                for r in np.flatnonzero(np.isin(keys, edges[row + i].values.to_numpy())).tolist():
-                    out.append((int(keys[r]) >> TEXT_BITS, ids[row + i], int(first[r]), own[first[r] : last[r] + LENGTH].tobytes()))
-                for r in np.flatnonzero(np.isin(keys, busy[row + i].values.to_numpy())).tolist() if len(busy[row + i]) else ():
+                anchors, texts, first, last = runs(own)
+                for r in np.flatnonzero(np.isin(texts, edges[row + i].values.to_numpy())).tolist():
+                    out.append((int(anchors[r]), ids[row + i], int(first[r]), own[first[r] : last[r] + LENGTH].tobytes()))
+                for r in np.flatnonzero(np.isin(texts, busy[row + i].values.to_numpy())).tolist() if len(busy[row + i]) else ():
                     text = own[first[r] : last[r] + LENGTH].tobytes()
                     for at_string in range(len(text) - LENGTH + 1):
                         string = text[at_string : at_string + LENGTH]
@@ -205,7 +212,7 @@ def _remove():
                 keys, a, b = repeats[row + i], starts[row + i], ends[row + i]
                 begin, end = (x.values.to_numpy() if x.is_valid else np.zeros(0, np.int64) for x in (a, b))
                 if keys.is_valid and len(keys):
-                    found, first, last = runs(own)
+                    _, found, first, last = runs(own)
                     hit = np.isin(found, keys.values.to_numpy())
                     begin, end = np.append(begin, first[hit]), np.append(end, last[hit] + LENGTH)
                 gone = np.zeros(len(own) + 1, np.int64)
