@@ -1,14 +1,16 @@
 """Benchmark decontamination by pigeonhole edit matching.
 
-A test item with an error budget of k is split into k + 1 pieces. A passage
-within k edits of the item leaves at least one piece untouched, so exact hits
-of the pieces name every place worth checking. Each place is verified with
-Myers' bit-parallel edit distance.
+A test item with an error budget of k is split into k + 3 pieces. A passage
+within k edits of the item leaves at least three pieces untouched and moves them
+by k places at most, so exact hits of the pieces name every place worth checking.
+Each place is verified with Myers' bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -17,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from wirewatch.llm.texts import fold_table, text_slices
-
 ERROR_RATE = 0.04  # edits per character of an item
+WORD_EDITS = 12  # that replace one word by another; any item of 80 characters or more may have so many
+WORD_RATE = 0.15  # edits per character of a shorter item
+WHOLE_PIECES = 3  # of an item that a passage within its budget has, at least
 MIN_ITEM = 24  # shorter items occur in clean text and are not searched
 BLOCK_BYTES = 8 << 20  # of test items that are searched at a time
 
@@ -28,17 +31,33 @@ MATCHES = ArrayType(
 )
 
 
-def folded(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text for matching, and the place of each of its bytes in ``data``.
+@cache
+def _fold_table() -> np.ndarray:
+    """Code point map for matching: lower case; punctuation, symbols, controls and white space to space."""
+    table = np.arange(0x110000, dtype=np.uint32)
+    for code in range(0x110000):
+        char = chr(code)
+        if unicodedata.category(char) in ("Cc", "Cf") or unicodedata.category(char)[0] in "PSZ":
+            table[code] = 32
+        elif len(lower := char.lower()) == 1:
+            table[code] = ord(lower)
+    return table
+
+
+def folded(text: str) -> tuple[str, np.ndarray]:
+    """Text for matching, and the place of each of its characters in ``text``.
 
-    Letters are lower-cased, runs of ASCII space and punctuation become one space."""
-    flat = fold_table()[data]
-    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
-    flat[accented] |= 0x20
+    Letters are lower-cased, runs of white space and punctuation become one space."""
+    flat = _fold_table()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
     keep = np.ones(len(flat), bool)
     keep[1:] = (flat[1:] != 32) | (flat[:-1] != 32)
     where = np.flatnonzero(keep)
-    return flat[where], where
+    return flat[where].tobytes().decode("utf-32-le"), where
+
+
+def error_budget(length: int, error_rate: float) -> int:
+    """Edits that a copy of an item of so many characters may have."""
+    return max(int(length * error_rate), min(WORD_EDITS, int(length * WORD_RATE)))
 
 
 def best_match(item: str, text: str) -> tuple[int, int]:
@@ -67,11 +86,12 @@ class ItemSearch:
     def __init__(self, items: list[tuple[int, str]], error_rate: float, min_item: int):
         self.items, pieces = [], {}
         for item_id, text in items:
-            flat = folded(np.frombuffer((text or "").encode(), np.uint8))[0].tobytes().decode("latin-1").strip()
+            flat = folded(text or "")[0].strip()
             if len(flat) < min_item:
                 continue
-            budget = int(len(flat) * error_rate)
-            cuts = [i * len(flat) // (budget + 1) for i in range(budget + 2)]
+            budget = error_budget(len(flat), error_rate)
+            count = budget + WHOLE_PIECES
+            cuts = [i * len(flat) // count for i in range(count + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(flat[a:b], []).append((len(self.items), b))
             self.items.append((item_id, flat, budget))
@@ -83,15 +103,19 @@ class ItemSearch:
     def search(self, text: str) -> dict[int, tuple[int, int, int]]:
         """Per item_id the closest passage within its budget: distance, start, end."""
         found: dict[int, tuple[int, int, int]] = {}
-        checked: dict[int, int] = {}
+        hits: dict[int, list[int]] = {}  # where each item would start
         for last, places in self.pieces.iter(text) if self.items else ():
             for which, piece_end in places:
-                item_id, item, budget = self.items[which]
-                start = last + 1 - piece_end
-                if checked.get(which) == start or found.get(item_id, (1,))[0] == 0:
-                    continue  # another piece of the same passage, or an exact copy is known
-                checked[which] = start
-                if text.startswith(item, max(0, start)) and start >= 0:
+                hits.setdefault(which, []).append(last + 1 - piece_end)
+        for which, starts in hits.items():
+            if len(starts) < WHOLE_PIECES:
+                continue
+            item_id, item, budget = self.items[which]
+            starts.sort()
+            for start in sorted({a for a, b in zip(starts, starts[WHOLE_PIECES - 1 :]) if b - a <= budget}):
+                if found.get(item_id, (1,))[0] == 0:
+                    break  # an exact copy is known
+                if start >= 0 and text.startswith(item, start):
                     distance, begin, end = 0, start, start + len(item)
                 else:
                     begin = max(0, start - budget)
@@ -106,15 +130,15 @@ def benchmark_matches(items: list[tuple[int, str]], error_rate: float = ERROR_RA
     """Column function: the test items that a text contains, with distance and place in code points."""
 
     def compute(texts: pa.Array) -> pa.Array:
-        search, out = ItemSearch(items, error_rate, min_item), [[] for _ in range(len(texts))]
-        for first, data, at in text_slices(texts):
-            flat, where = folded(data)
-            text, cuts = flat.tobytes().decode("latin-1"), np.searchsorted(where, at).tolist()
-            for row, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                for item_id, (distance, start, end) in search.search(text[a:b]).items():
-                    own = data[at[row] : at[row + 1]]
-                    place = lambda i: int(np.count_nonzero((own[: where[a + i] - at[row] if a + i < b else len(own)] & 0xC0) != 0x80))
-                    out[first + row].append({"item_id": item_id, "distance": distance, "start": place(start), "end": place(end)})
+        search, out = ItemSearch(items, error_rate, min_item), []
+        for value in texts:
+            own = value.as_py() or ""
+            flat, where = folded(own)
+            place = lambda i: int(where[i]) if i < len(where) else len(own)
+            out.append([
+                {"item_id": item_id, "distance": distance, "start": place(start), "end": place(end)}
+                for item_id, (distance, start, end) in search.search(flat).items()
+            ])
         return pa.array(out, pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int32(), "end": pa.int32()})))
 
     compute.__annotations__ = {"texts": pa.Array, "return": pa.Array}
