@@ -28,13 +28,15 @@ BLOCKS = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are never main text.
-ASIDES = set("aside button dialog footer form head iframe menu nav noscript object select svg template title".split())
-# Words in a class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
+ASIDES = set("aside button dialog footer head iframe menu nav noscript object select svg template title".split())
+# A class, id or role made of these words alone marks menus, headers, footers, sidebars, notices, adverts, forms and comments.
 ASIDE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form login menu modal nav navbar navigation newsletter notice notices popup "
     "promo promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them: "comment-list" holds comments, but "has-sidebar" is a page's layout.
+NEUTRAL_WORDS = set("body box block container list site".split())
 HEADER_WORDS = {"header", "masthead"}  # the head of an article holds its title
 
 _TOKEN = re.compile(
@@ -46,36 +48,55 @@ _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 
 
 class _Element:
-    __slots__ = ("tag", "aside", "main", "parts", "digest")
+    __slots__ = ("tag", "aside", "barred", "wraps", "main", "parts", "digest")
 
-    def __init__(self, tag: str, aside: bool, main: bool):
+    def __init__(self, tag: str, aside: bool = False, barred: bool = False, wraps: int = 0, main: bool = False):
         self.tag, self.aside, self.main = tag, aside, main
+        self.barred = barred  # in an element that is never main text
+        self.wraps = wraps  # forms and elements named as asides around it
         self.parts: list[str] = []
         self.digest = 0
 
 
-def _is_aside(tag: str, attrs: str, in_main: bool) -> bool:
-    if tag in ASIDES or tag == "header" and not in_main:
-        return True
+def _named_aside(tag: str, attrs: str, in_main: bool) -> bool:
     if not attrs or tag in ("html", "body"):
         return False
-    words = {w for m in _LABELS.finditer(attrs) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & ASIDE_WORDS or not in_main and words & HEADER_WORDS)
+    for label in _LABELS.finditer(attrs):
+        for name in (label[1] or label[2] or label[3] or "").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | NEUTRAL_WORDS or not in_main and words & HEADER_WORDS and words <= HEADER_WORDS | NEUTRAL_WORDS:
+                return True
+    return False
+
+
+def _opened(top: _Element, tag: str, attrs: str, skip_forms: bool) -> _Element:
+    """The element that a start tag opens inside ``top``."""
+    barred = top.barred or tag in ASIDES or tag == "header" and not top.main
+    own = tag == "form" and skip_forms or _named_aside(tag, attrs, top.main)
+    starts_main = tag in ("article", "main")
+    # Only its own name keeps an article out, as a form or a layout's name may be around a whole page.
+    return _Element(tag, barred or own or top.aside and not starts_main, barred, top.wraps + own, top.main or starts_main)
 
 
 def page_blocks(html: str) -> list[tuple[str, list[int]]]:
     """The text blocks of a page in order, each with the digests of the block elements around it.
 
-    If the page has article or main elements, only their text counts."""
-    blocks: list[tuple[str, bool, list[_Element]]] = []
-    root = _Element("", False, False)
+    If the page has article or main elements, only their text counts, and of these
+    only such as lie in the fewest forms and named asides: an article in a list of
+    related ones is none of the page's own. A form that holds all text is no aside."""
+    return _blocks(html, True) or _blocks(html, False)
+
+
+def _blocks(html: str, skip_forms: bool) -> list[tuple[str, list[int]]]:
+    blocks: list[tuple[str, _Element, list[_Element]]] = []
+    root = _Element("")
     stack, run = [root], []
 
     def flush() -> None:
         text = " ".join("".join(run).split())
         run.clear()
         if text:
-            blocks.append((text, stack[-1].main, [e for e in stack if e.tag in BLOCKS]))
+            blocks.append((text, stack[-1], [e for e in stack if e.tag in BLOCKS]))
             stack[-1].parts.append(text)
 
     def close(count: int) -> None:
@@ -124,13 +145,12 @@ def page_blocks(html: str) -> list[tuple[str, list[int]]]:
                     close(open_p)
                 top = stack[-1]
             if not token["attrs"].endswith("/") or tag in BLOCKS:
-                main = top.main or tag in ("article", "main")
-                stack.append(_Element(tag, top.aside or _is_aside(tag, token["attrs"], top.main), main))
+                stack.append(_opened(top, tag, token["attrs"], skip_forms))
     text(html[done:])
     close(len(stack) - 1)
     flush()
-    some_main = any(main for _, main, _ in blocks)
-    return [(t, [e.digest for e in around]) for t, main, around in blocks if main or not some_main]
+    fewest = min((e.wraps for _, e, _ in blocks if e.main), default=None)
+    return [(t, [e.digest for e in around]) for t, own, around in blocks if fewest is None or own.main and own.wraps == fewest]
 
 
 def _subtrees():
