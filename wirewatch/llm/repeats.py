@@ -34,17 +34,28 @@ from wirewatch.llm.texts import text_slices
 from wirewatch.session import store_table
 
 LENGTH = 50
-GRAM = 24
+GRAM = 16
 BATCHES = 2
 MOST_STARTS = 64  # strings in a run; text with a short period would make endless ones
 ANCHOR_BITS = 4  # at the end of a text hash; 32 more bits of the anchor have a column of their own
 BUSY_RUNS = 20_000  # of one anchor; the strings of more are grouped on their own
 SPAN_ROWS = 50_000  # found spans that a task passes on at a time
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX_2 = np.uint64(0xD6E8FEB86659FD93)
 
 REMOVAL = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept_sha256", StringType())])
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """``x`` with every bit depending on all bits; changes the array."""
+    x ^= x >> np.uint64(32)
+    x *= _MIX
+    x ^= x >> np.uint64(32)
+    x *= _MIX_2
+    x ^= x >> np.uint64(32)
+    return x
+
+
 def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, text hash, first and last start of every run of ``LENGTH``-byte strings that share an anchor."""
     n, width = len(data) - GRAM + 1, LENGTH - GRAM + 1
@@ -53,9 +64,7 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     words = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64).ravel()
     gram = np.zeros(n, np.uint64)
     for at in range(0, GRAM, 8):
-        gram = (gram ^ words[at : at + n]) * _MIX
-        gram ^= gram >> np.uint64(29)
-    gram *= _MIX
+        gram = _mixed(gram * _MIX + words[at : at + n])
     least, span = gram, 1
     while span < width:
         step = min(span, width - span)
@@ -68,8 +77,7 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     # The run's length, then substrings in order that cover all of it; the last ones end where it ends.
     text, last = (ends - first).astype(np.uint64), ends - 1 + LENGTH - GRAM
     for at in range(0, MOST_STARTS + LENGTH - 1, GRAM):
-        text = (text ^ gram[np.minimum(first + at, last)]) * _MIX
-        text ^= text >> np.uint64(32)
+        text = _mixed(text * _MIX + gram[np.minimum(first + at, last)])
     anchor, low = least[first] * _MIX, np.uint64(ANCHOR_BITS)
     text = text >> low << low | anchor >> np.uint64(32 - ANCHOR_BITS) & np.uint64((1 << ANCHOR_BITS) - 1)
     return (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32), text.view(np.int64), first, ends - 1
