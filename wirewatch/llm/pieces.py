@@ -220,11 +220,18 @@ class Lattice:
         return best, second, back
 
     def n_best(self, chunk: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The n best segmentations as (score, ids): A* from the end, guided by the forward scores."""
+        """The n best segmentations as (score, ids): A* from the end, guided by the forward scores.
+
+        The n best ways to the end from a position are the first n that reach it, so
+        no position is followed more often, however many segmentations score the same."""
         best, order = self.forward(chunk)[0], count()
+        followed = [0] * (len(chunk) + 1)
         found, agenda = [], [(-best[-1], next(order), 0.0, len(chunk), None)]
         while agenda and len(found) < n:
             total, _, done, end, path = heapq.heappop(agenda)
+            followed[end] += 1
+            if followed[end] > n:
+                continue
             if end == 0:
                 ids: list[int] = []
                 while path:
