@@ -29,13 +29,15 @@ BLOCKS = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are never main text.
 ASIDES = set("aside button dialog footer head iframe menu nav noscript object select svg template title".split())
-# A class, id or role made of these words alone marks menus, headers, footers, sidebars, notices, adverts, forms and comments.
+# A class, id or role with one of these words marks menus, headers, footers, sidebars, notices, adverts, forms and comments.
 ASIDE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form login menu modal nav navbar navigation newsletter notice notices popup "
     "promo promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words that may stand beside them: "comment-list" holds comments, but "has-sidebar" is a page's layout.
+# With one of these it tells of a page's layout instead, as in "has-sidebar" or "content-sidebar-wrap".
+LAYOUT_WORDS = set("disabled enabled has hide layout no with without wrap wrapper".split())
+# Words that may stand beside "header".
 NEUTRAL_WORDS = set("body box block container list site".split())
 HEADER_WORDS = {"header", "masthead"}  # the head of an article holds its title
 
@@ -64,7 +66,7 @@ def _named_aside(tag: str, attrs: str, in_main: bool) -> bool:
     for label in _LABELS.finditer(attrs):
         for name in (label[1] or label[2] or label[3] or "").lower().split():
             words = {w for w in re.split(r"[^a-z]+", name) if w}
-            if words & ASIDE_WORDS and words <= ASIDE_WORDS | NEUTRAL_WORDS or not in_main and words & HEADER_WORDS and words <= HEADER_WORDS | NEUTRAL_WORDS:
+            if words & ASIDE_WORDS and not words & LAYOUT_WORDS or not in_main and words & HEADER_WORDS and words <= HEADER_WORDS | NEUTRAL_WORDS:
                 return True
     return False
 
