@@ -1,9 +1,10 @@
 """Benchmark decontamination by pigeonhole edit matching.
 
-A test item with an error budget of k is split into k + 3 pieces. A passage
-within k edits of the item leaves at least three pieces untouched and moves them
-by k places at most, so exact hits of the pieces name every place worth checking.
-Each place is verified with Myers' bit-parallel edit distance.
+A test item is split into one piece more than the edits that it may have anywhere, and
+into three at least. So a passage with these edits, or with one word replaced, which
+touches two pieces at most, leaves a piece untouched, and exact hits of the pieces name
+every place worth checking. Each place is verified with Myers' bit-parallel edit
+distance. Very short items have no edits and are found as whole words.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-ERROR_RATE = 0.04  # edits per character of an item
+ERROR_RATE = 0.04  # edits per character of an item, wherever they are
 WORD_EDITS = 12  # that replace one word by another; any item of 80 characters or more may have so many
 WORD_RATE = 0.15  # edits per character of a shorter item
-WHOLE_PIECES = 3  # of an item that a passage within its budget has, at least
-MIN_ITEM = 24  # shorter items occur in clean text and are not searched
+LEAST_PIECES = 3
+SHORT_ITEM = 24  # characters; shorter items must occur exactly
 BLOCK_BYTES = 8 << 20  # of test items that are searched at a time
 
 MATCHES = ArrayType(
@@ -83,14 +84,15 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 class ItemSearch:
     """Finds the items of one block in folded texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_item: int):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, short_item: int):
         self.items, pieces = [], {}
         for item_id, text in items:
             flat = folded(text or "")[0].strip()
-            if len(flat) < min_item:
+            if not flat:
                 continue
-            budget = error_budget(len(flat), error_rate)
-            count = budget + WHOLE_PIECES
+            exact = len(flat) < short_item
+            budget = 0 if exact else error_budget(len(flat), error_rate)
+            count = 1 if exact else max(int(len(flat) * error_rate) + 1, LEAST_PIECES)
             cuts = [i * len(flat) // count for i in range(count + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(flat[a:b], []).append((len(self.items), b))
@@ -108,36 +110,41 @@ class ItemSearch:
             for which, piece_end in places:
                 hits.setdefault(which, []).append(last + 1 - piece_end)
         for which, starts in hits.items():
-            if len(starts) < WHOLE_PIECES:
-                continue
             item_id, item, budget = self.items[which]
-            starts.sort()
-            for start in sorted({a for a, b in zip(starts, starts[WHOLE_PIECES - 1 :]) if b - a <= budget}):
+            checked = None
+            for start in sorted(set(starts)):
                 if found.get(item_id, (1,))[0] == 0:
                     break  # an exact copy is known
                 if start >= 0 and text.startswith(item, start):
                     distance, begin, end = 0, start, start + len(item)
+                    if not budget and (text[start - 1 : start].strip() or text[end : end + 1].strip()):
+                        continue  # part of a longer word
+                elif not budget or checked is not None and start - checked <= budget:
+                    continue  # pieces of one passage, moved by its edits
                 else:
-                    begin = max(0, start - budget)
-                    distance, end = best_match(item, text[begin : start + len(item) + budget])
+                    checked, begin = start, max(0, start - budget)
+                    distance, end = best_match(item, text[begin : start + len(item) + 2 * budget])
                     begin, end = max(begin, begin + end - len(item)), begin + end
                 if distance <= budget:
                     found[item_id] = min(found.get(item_id, (distance, begin, end)), (distance, begin, end))
         return found
 
 
-def benchmark_matches(items: list[tuple[int, str]], error_rate: float = ERROR_RATE, min_item: int = MIN_ITEM):
+def benchmark_matches(items: list[tuple[int, str]], error_rate: float = ERROR_RATE, short_item: int = SHORT_ITEM):
     """Column function: the test items that a text contains, with distance and place in code points."""
+    built: list[ItemSearch] = []  # once a task
 
     def compute(texts: pa.Array) -> pa.Array:
-        search, out = ItemSearch(items, error_rate, min_item), []
+        if not built:
+            built.append(ItemSearch(items, error_rate, short_item))
+        out = []
         for value in texts:
             own = value.as_py() or ""
             flat, where = folded(own)
             place = lambda i: int(where[i]) if i < len(where) else len(own)
             out.append([
                 {"item_id": item_id, "distance": distance, "start": place(start), "end": place(end)}
-                for item_id, (distance, start, end) in search.search(flat).items()
+                for item_id, (distance, start, end) in built[0].search(flat).items()
             ])
         return pa.array(out, pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int32(), "end": pa.int32()})))
 
@@ -161,8 +168,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float =
     """One row per document and test item it contains within the item's error budget.
 
     Returns doc_id, item_id, distance (edits, after folding case and
-    punctuation), start and end of the closest passage in code points. NULL and
-    empty texts and items match nothing."""
+    punctuation), start and end of the closest passage in code points. Passages with up
+    to ``error_rate`` edits a character or one replaced word are found; items under
+    ``SHORT_ITEM`` characters only as exact whole words. NULL and empty texts and items
+    match nothing; items that share an id count as one."""
     found = None
     for block in item_blocks(benchmark):
         part = documents.select("doc_id", F.explode(benchmark_matches(block, error_rate)("text")).alias("_m")).select("doc_id", "_m.*")
