@@ -9,19 +9,21 @@ and ``wirewatch.operators``; these functions only wire inputs to them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirewatch import schemas
 from wirewatch.functions import dates, text, urls
-from wirewatch.operators import language, models, translation
+from wirewatch.operators import glossary, language, models, translation
 from wirewatch.plans import (
-    archive, collection, feed_analytics, feed_health, insights, keyword_analytics, reports, store_analytics, trends,
+    archive, briefs, chapters, collection, feed_analytics, feed_health, insights, keyword_analytics, reports, store_analytics, trends,
 )
 from wirewatch.session import store_table, work_dir
 from wirewatch.sinks import files, tables
 from wirewatch.sources import feeds
-from wirewatch.sources.tables import read_table, table_path
+from wirewatch.sources.tables import read_days, read_table, table_path
 from wirewatch.streaming import jobs as stream_jobs
 
 
@@ -53,17 +55,18 @@ def domestic_feed_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- reports
 
 
-def daily_window_read(spark: SparkSession, base_dir: str, as_of=None, days: int = reports.REPORT_DAYS) -> DataFrame:
-    """Stored daily rows of collection days as_of - days .. as_of."""
-    daily = read_table(spark, base_dir, "daily_articles")
-    as_of = as_of or reports.latest_collected_date(daily)
-    return reports.in_window(daily, as_of, days)
+def daily_window_read(spark: SparkSession, base_dir: str, as_of=None, days: int = reports.REPORT_DAYS,
+                      skipped_dir: str | None = None) -> DataFrame:
+    """Stored daily rows of collection days as_of - days .. as_of; unreadable days are skipped and listed."""
+    rows, skipped = read_days(spark, table_path(base_dir, "daily_articles"), schemas.DAILY_ARTICLES, as_of, days)
+    tables.replace_table(skipped, skipped_dir or work_dir(spark, "skipped_days"))
+    return rows
 
 
 def weekly_report(spark: SparkSession, base_dir: str, as_of=None, days: int = reports.REPORT_DAYS,
-                  out_dir: str | None = None) -> DataFrame:
-    """Consolidate the stored daily articles into a weekly report and store it."""
-    daily = read_table(spark, base_dir, "daily_articles")
+                  out_dir: str | None = None, skipped_dir: str | None = None) -> DataFrame:
+    """Consolidate the stored daily articles into a weekly report and store it; unreadable days are skipped and listed."""
+    daily = daily_window_read(spark, base_dir, as_of, days, skipped_dir)
     as_of = as_of or reports.latest_collected_date(daily)
     return tables.write_reports(reports.weekly_report(daily, as_of, days), out_dir or work_dir(spark, "reports"))
 
@@ -396,6 +399,11 @@ def feed_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_health.feed_fetch_health(_docs(spark, base_dir))
 
 
+def fetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which feeds the next collection fetches at the same time, one per host."""
+    return feed_health.fetch_plan(read_table(spark, base_dir, "feeds"), stream_jobs.batch_health(_docs(spark, base_dir)))
+
+
 def feed_failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of two or more consecutive failed fetches per feed."""
     return feed_health.feed_failure_streaks(_docs(spark, base_dir))
@@ -436,13 +444,13 @@ def language_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language model learned from these tables' labelled entries with even ids.
 
     It is trained on first use and stored in the shared work folder; it is trained
-    again once the labels have changed."""
+    again once the labels or the entries have changed."""
 
     def train() -> DataFrame:
         labels = read_table(spark, base_dir, "entry_langs")
         return language.train_language_model(language.labelled_entries(_entries(spark, base_dir), labels))
 
-    return tables.stored_model(spark, "language", table_path(base_dir, "entry_langs"), train)
+    return tables.stored_model(spark, "language", [table_path(base_dir, t) for t in ("entry_langs", "feed_entries")], train)
 
 
 def detect_language(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -479,7 +487,7 @@ def _latest(spark, base_dir):
 def article_insights(spark: SparkSession, base_dir: str, summarizer=None) -> DataFrame:
     """Two-sentence trend insights for the English top rows of the latest report."""
     return insights.article_insights(
-        _latest(spark, base_dir), language_model(spark, base_dir), summarizer or models.LeadSentenceSummarizer()
+        _latest(spark, base_dir), language_model(spark, base_dir), summarizer or briefs.CentralSentenceSummarizer()
     )
 
 
@@ -487,7 +495,7 @@ def analysis_audit(spark: SparkSession, base_dir: str, summarizer=None, counts_d
     """What the insight analysis did with every report row; counts per report are stored."""
     audit = store_table(
         insights.analysis_audit(
-            _reports(spark, base_dir), language_model(spark, base_dir), summarizer or models.LeadSentenceSummarizer()
+            _reports(spark, base_dir), language_model(spark, base_dir), summarizer or briefs.CentralSentenceSummarizer()
         ),
         "analysis-audit",
     )
@@ -509,13 +517,24 @@ def _translator(spark, base_dir):
         pairs = read_table(spark, base_dir, "translations").where("pair_id % 2 = 0")
         return translation.train_translator(pairs)
 
-    return translation.LexiconTranslator(tables.stored_model(spark, "translator", table_path(base_dir, "translations"), train))
+    return translation.LexiconTranslator(tables.stored_model(spark, "translator", [table_path(base_dir, "translations")], train))
+
+
+def term_glossary(spark: SparkSession, base_dir: str, glossary_dir: str | None = None) -> DataFrame:
+    """A Korean-English glossary learned from the stored pairs with even ids, stored for editors and translators."""
+    pairs = read_table(spark, base_dir, "translations").where("pair_id % 2 = 0")
+    return tables.replace_table(glossary.learn_glossary(pairs), glossary_dir or work_dir(spark, "glossary"))
+
+
+def article_briefs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most central sentences of every report article."""
+    return briefs.article_briefs(_reports(spark, base_dir))
 
 
 def summarize_articles(spark: SparkSession, base_dir: str, summarizer=None) -> DataFrame:
     """Insight for every insight prompt of every stored report; failures kept."""
     prompts = reports.insight_prompts(_reports(spark, base_dir))
-    return models.summarize_articles(prompts, summarizer or models.LeadSentenceSummarizer())
+    return models.summarize_articles(prompts, summarizer or briefs.CentralSentenceSummarizer())
 
 
 def _digest_candidates(spark, base_dir, latest_only=True):
@@ -557,6 +576,21 @@ def digest_chunked(spark: SparkSession, base_dir: str, translator=None, generato
     return _digests(spark, base_dir, False, translator, generator, budget)
 
 
+def digest_chapters(spark: SparkSession, base_dir: str, chapters_most: int = chapters.MAX_CHAPTERS, out_dir: str | None = None) -> DataFrame:
+    """The English and Korean articles of every report by topic, each report also written as a text."""
+    rows = _reports(spark, base_dir).select("report_id", "article_no", "title", "summary", text.strip_text("summary").alias("body"))
+    known = language.detect_languages(rows, "body", language_model(spark, base_dir), ["report_id", "article_no"])
+    found = store_table(chapters.digest_chapters(known.where(F.col("lang").isin("en", "ko")), chapters_most), "digest-chapters")
+    files.export_texts(chapters.chapter_texts(found), "report_id", "text", _digest_names(spark, base_dir, found), out_dir or work_dir(spark, "digests"))
+    return found
+
+
+def _digest_names(spark, base_dir, digests):
+    """File names for the digests of reports, by report_id; one per report file."""
+    stems = _reports(spark, base_dir).join(digests.select("report_id"), "report_id", "left_semi").select("report_id", F.regexp_replace("file_name", "\\.csv$", ""))
+    return {str(report): f"{report}/ai_overall_insights_{stem}.txt" for report, stem in stems.distinct().collect()}
+
+
 # ------------------------------------------------------------------- exports
 
 REPORT_FIELDS = ["pub_date", "pub_time", "title", "link", "summary", "source"]
@@ -580,7 +614,7 @@ def insights_export(spark: SparkSession, base_dir: str, summarizer=None, out_dir
     """Write the insights of the latest report as a named CSV and read it back."""
     latest = _latest(spark, base_dir)
     stem = latest.select(F.regexp_replace("file_name", "\\.csv$", "")).first()[0]
-    ins = insights.article_insights(latest, language_model(spark, base_dir), summarizer or models.LeadSentenceSummarizer())
+    ins = insights.article_insights(latest, language_model(spark, base_dir), summarizer or briefs.CentralSentenceSummarizer())
     cols = ["title", "summary", "ai_insight", "url", "source"]
     folder = out_dir or work_dir(spark, "insights")
     path = files.export_csv_ordered(ins, "article_no", cols, folder, f"ai_insight_summary_{stem}_en_only.csv")
@@ -593,9 +627,7 @@ def digest_export(spark: SparkSession, base_dir: str, translator=None, generator
         synthesize_digest(spark, base_dir, translator, generator).select("report_id", insights.digest_text(F.col("digest")).alias("text")),
         "digest-texts",
     )
-    stems = _reports(spark, base_dir).select("report_id", F.regexp_replace("file_name", "\\.csv$", "")).distinct().collect()
-    names = {str(report): f"{report}/ai_overall_insights_{stem}.txt" for report, stem in stems}  # one per report file
-    files.export_texts(digests, "report_id", "text", names, out_dir or work_dir(spark, "digests"))
+    files.export_texts(digests, "report_id", "text", _digest_names(spark, base_dir, digests), out_dir or work_dir(spark, "digests"))
     return digests
 
 
@@ -613,6 +645,30 @@ def daily_store_upsert(spark: SparkSession, base_dir: str, store_dir: str | None
     return tables.read_table_version(spark, store, schemas.DAILY_ARTICLES)
 
 
+def unified_store(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge stored, newly collected and archived articles into one daily store, a writer for each at the same time.
+
+    For a key that several sources hold, the stored row wins, then the collected one."""
+    imported = archive.archive_records(archive.read_archive(read_table(spark, base_dir, "news_files"))).where("kind = 'daily'")
+    sources = {
+        "stored": store_analytics.daily_store_compaction(_daily(spark, base_dir)),
+        "collected": collection.collect_daily(_entries(spark, base_dir), _keywords(spark, base_dir)),
+        "imported": imported.withColumnRenamed("file_date", "collected_date"),
+    }
+    store = store_dir or work_dir(spark, "unified_store")
+
+    def merge(rank: int, origin: str) -> None:
+        known = {"link": text.null_as_empty("link"), "origin": F.lit(origin), "rank": F.lit(rank)}
+        rows = sources[origin]
+        values = [known.get(f.name, F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.MERGED_ARTICLES]
+        tables.merge_rows(rows.select(*values), store, origin, "collected_date")
+
+    with ThreadPoolExecutor(len(sources)) as writers:
+        list(writers.map(merge, range(len(sources)), sources))
+    merged = tables.read_merges(spark, store, schemas.MERGED_ARTICLES, ["collected_date", "title", "link"], ["rank", "file_id", "row_no"])
+    return merged.drop("rank", "file_id", "row_no")
+
+
 def story_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries grouped into stories by shared link or title, transitively."""
     return feed_analytics.story_clusters(_entries(spark, base_dir))

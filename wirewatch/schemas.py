@@ -75,6 +75,13 @@ COLLECTED_ARTICLES = _schema(
     ("feed_idx", LongType()), ("entry_idx", LongType()), ("entry_id", LongType()), ("date_imputed", BooleanType()),
 )
 
+# The daily store that several sources are merged into. Of rows with one key the smallest rank wins.
+MERGED_ARTICLES = _schema(
+    ("collected_date", DateType()), ("title", StringType()), ("link", StringType()), ("pub_date", StringType()),
+    ("pub_time", StringType()), ("summary", StringType()), ("source", StringType()), ("origin", StringType()),
+    ("rank", IntegerType()), ("file_id", LongType()), ("row_no", LongType()),
+)
+
 # Weekly reports as the report job stores them.
 STORED_REPORTS = _schema(
     ("report_date", DateType()), ("article_no", LongType()), ("pub_date", StringType()), ("pub_time", StringType()),

@@ -107,11 +107,6 @@ def _named_files(spark: SparkSession, staging: str, names: dict, folder: str) ->
     return done
 
 
-def store_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = filesystem(spark, path)
-    return fs.exists(p)
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p, _ = filesystem(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()

@@ -11,6 +11,7 @@ writer at a time.
 from __future__ import annotations
 
 import hashlib
+import time
 from collections.abc import Callable
 from datetime import date
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wirewatch import schemas
+from wirewatch.operators.ordering import first_per_key
 from wirewatch.session import ensure_checkpoint_dir, store_table
 from wirewatch.sinks.files import filesystem
 
@@ -61,13 +63,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(_versions(spark, path)[0])
 
 
-def stored_model(spark: SparkSession, name: str, learned_from: str, train: Callable[[], DataFrame]) -> DataFrame:
+def _file_states(spark: SparkSession, path: str) -> list[str]:
+    fs, folder, _ = filesystem(spark, path)
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
+def stored_model(spark: SparkSession, name: str, learned_from: list[str], train: Callable[[], DataFrame]) -> DataFrame:
     """A trained model kept as a table in the shared work folder.
 
-    ``train`` runs if none is stored yet for the present state of ``learned_from``,
-    the path of its training table."""
-    fs, source, _ = filesystem(spark, learned_from)
-    state = f"{fs.makeQualified(source)} {fs.getFileStatus(source).getModificationTime()}"
+    ``train`` runs if none is stored yet for the present state of ``learned_from``, the
+    paths of its training tables: the names, sizes and times of all their files."""
+    state = "\n".join(line for path in learned_from for line in _file_states(spark, path))
     path = f"{ensure_checkpoint_dir(spark)}/wirewatch-models/{name}-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
     if not table_exists(spark, path):
         replace_table(train(), path)
@@ -112,6 +122,25 @@ def upsert_daily(new_rows: DataFrame, path: str, schema: StructType = schemas.DA
     return added
 
 
+# ------------------------------------------------------------ several writers
+
+
+def merge_rows(rows: DataFrame, path: str, name: str, by: str) -> None:
+    """Add one writer's rows, partitioned ``by`` a column, to a table that others may be writing to.
+
+    Each merge has a folder named after it and a version of its own there, so writers
+    never touch each other's files. Readers see it once it is complete. A merge that is
+    repeated under its name, even at the same time, takes the place of the earlier one.
+    Which row a reader gets for a key that several merges hold is up to ``read_merges``."""
+    rows.hint("rebalance", F.col(by)).write.partitionBy(by).parquet(f"{path}/merge={name}/version={time.time_ns()}")
+
+
+def read_merges(spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row per key by ``order`` of all finished merges, whichever finished first."""
+    rows = read_tables_under(spark, path, schema)
+    return first_per_key(rows, keys, [F.col(c).asc_nulls_first() for c in order])
+
+
 # --------------------------------------------------------------- report store
 
 
