@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from datetime import date, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,13 @@ def read_days(spark: SparkSession, path: str, schema: StructType, as_of=None, da
     table = spark.read.schema(schema).parquet(path)
     tolerant = spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true").parquet(path)
     as_of = as_of or tolerant.agg(F.max(by)).first()[0]
+    if as_of is None:
+        return table, spark.createDataFrame([], f"{by} date, file string")
     in_window = F.col(by).between(F.date_sub(F.lit(as_of), days), F.lit(as_of))
     day = re.compile(f"/{by}=([^/]+)/")
-    files = {f: m[1] for f in map(unquote, table.where(in_window).inputFiles()) if (m := day.search(f))}
+    last = str(as_of)
+    first = str(date.fromisoformat(last) - timedelta(days))
+    files = {f: m[1] for f in map(unquote, table.inputFiles()) if (m := day.search(f)) and first <= m[1] <= last}
     nothing = spark.createDataFrame([], f"{by} date, file string")
     if not files:
         return table.where(in_window), nothing
