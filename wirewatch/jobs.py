@@ -10,6 +10,7 @@ and ``wirewatch.operators``; these functions only wire inputs to them.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -374,8 +375,14 @@ def _docs(spark, base_dir):
 
 def parse_feed_docs(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Entries of every fetched feed document; documents without any are stored apart."""
-    feed_docs_validation(spark, base_dir, quarantine_dir)
-    return feeds.parse_feed_docs(_docs(spark, base_dir))
+    return feeds.document_entries(_read_docs(spark, base_dir, quarantine_dir))
+
+
+def _read_docs(spark, base_dir, quarantine_dir):
+    """The fetched documents, each parsed once; those without entries are stored in the quarantine table."""
+    read = store_table(feeds.read_documents(_docs(spark, base_dir)), "read-docs")
+    tables.replace_table(feeds.unread_documents(read), quarantine_dir or work_dir(spark, "bad_docs"))
+    return read
 
 
 def feed_docs_validation(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -412,8 +419,8 @@ def feed_failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def collect_daily_from_docs(spark: SparkSession, base_dir: str, store_dir: str | None = None,
                             quarantine_dir: str | None = None) -> DataFrame:
     """Collect raw fetched documents into the daily store; unparsable ones are stored apart."""
-    feed_docs_validation(spark, base_dir, quarantine_dir)
-    run = feed_health.collect_daily_from_docs(_docs(spark, base_dir), _keywords(spark, base_dir))
+    entries = feeds.document_entries(_read_docs(spark, base_dir, quarantine_dir))
+    run = feed_health.collect_daily_from_docs(entries, _keywords(spark, base_dir))
     store = store_dir or work_dir(spark, "daily_store")
     tables.upsert_daily(run, store, run.schema)
     return tables.read_table_version(spark, store, run.schema)
@@ -429,12 +436,18 @@ def csv_archive_import(spark: SparkSession, base_dir: str, store_dir: str | None
     return archive.archive_records(rows)
 
 
-def feed_fetch(spark: SparkSession, base_dir: str, fetched_at=None) -> DataFrame:
-    """Fetch every registered feed once; one row per feed with body or error."""
-    import datetime as _dt
+def feed_fetch(spark: SparkSession, base_dir: str, fetched_at=None, known_dir: str | None = None, fetcher=feeds.http_fetcher) -> DataFrame:
+    """Fetch every registered feed once; one row per feed with body or error.
 
-    when = fetched_at or _dt.datetime.now(_dt.timezone.utc)
-    return feeds.fetch_feeds(read_table(spark, base_dir, "feeds"), when)
+    ``known_dir`` keeps what servers said about each document's version, so that the next
+    run doesn't download unchanged feeds."""
+    known_dir = known_dir or work_dir(spark, "feed_versions")
+    known = tables.read_table_version(spark, known_dir, schemas.FEED_VERSIONS)
+    when = fetched_at or datetime.now(timezone.utc)
+    fetched = store_table(feeds.fetch_feeds(read_table(spark, base_dir, "feeds"), when, fetcher, known=known), "fetched-feeds")
+    told = fetched.where("etag IS NOT NULL OR last_modified IS NOT NULL").select(*schemas.FEED_VERSIONS.names).dropDuplicates(["feed_url"])
+    tables.replace_table(told.unionByName(known.join(told, "feed_url", "left_anti")), known_dir)
+    return fetched
 
 
 # ------------------------------------------------------------ language, models

@@ -88,6 +88,9 @@ STORED_REPORTS = _schema(
     ("title", StringType()), ("link", StringType()), ("summary", StringType()), ("source", StringType()),
 )
 
+# What a server said about the version of a feed's document that was downloaded last.
+FEED_VERSIONS = _schema(("feed_url", StringType()), ("etag", StringType()), ("last_modified", StringType()))
+
 # What the streaming jobs store per batch.
 HOURLY_COUNTS = _schema(("keyword_id", LongType()), ("hour_start", TimestampType()), ("entries", LongType()))
 BATCH_HEALTH = _schema(
