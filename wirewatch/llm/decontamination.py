@@ -25,6 +25,9 @@ WORD_EDITS = 12  # that replace one word by another; any item of 80 characters o
 WORD_RATE = 0.15  # edits per character of a shorter item
 LEAST_PIECES = 3
 SHORT_ITEM = 24  # characters; shorter items must occur exactly
+# Three trigrams change with an edit, and two more than its characters with a word. A place that lacks
+# so many more of an item's trigrams is not verified.
+SPARE_TRIGRAMS = 6
 BLOCK_BYTES = 8 << 20  # of test items that are searched at a time
 
 MATCHES = ArrayType(
@@ -81,11 +84,15 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _trigrams(text: str) -> set[str]:
+    return set(map("".join, zip(text, text[1:], text[2:])))
+
+
 class ItemSearch:
     """Finds the items of one block in folded texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float, short_item: int):
-        self.items, pieces = [], {}
+        self.items, self.known, self.error_rate, pieces = [], {}, error_rate, {}
         for item_id, text in items:
             flat = folded(text or "")[0].strip()
             if not flat:
@@ -102,6 +109,11 @@ class ItemSearch:
             self.pieces.add_word(piece, places)
         self.pieces.make_automaton()
 
+    def trigrams(self, which: int) -> set[str]:
+        if which not in self.known:
+            self.known[which] = _trigrams(self.items[which][1])
+        return self.known[which]
+
     def search(self, text: str) -> dict[int, tuple[int, int, int]]:
         """Per item_id the closest passage within its budget: distance, start, end."""
         found: dict[int, tuple[int, int, int]] = {}
@@ -123,7 +135,10 @@ class ItemSearch:
                     continue  # pieces of one passage, moved by its edits
                 else:
                     checked, begin = start, max(0, start - budget)
-                    distance, end = best_match(item, text[begin : start + len(item) + 2 * budget])
+                    near = text[begin : start + len(item) + 2 * budget]
+                    if len(self.trigrams(which) - _trigrams(near)) > max(3 * int(len(item) * self.error_rate), budget + 2) + SPARE_TRIGRAMS:
+                        continue
+                    distance, end = best_match(item, near)
                     begin, end = max(begin, begin + end - len(item)), begin + end
                 if distance <= budget:
                     found[item_id] = min(found.get(item_id, (distance, begin, end)), (distance, begin, end))
