@@ -436,6 +436,13 @@ def csv_archive_import(spark: SparkSession, base_dir: str, store_dir: str | None
     return archive.archive_records(rows)
 
 
+def insight_fact_check(spark: SparkSession, base_dir: str, skipped_dir: str | None = None) -> DataFrame:
+    """Figures in archived insights that their articles don't contain; skipped files are stored apart."""
+    rows = store_table(archive.read_insights(read_table(spark, base_dir, "news_files")), "insight-rows")
+    tables.replace_table(archive.skipped_files(rows), skipped_dir or work_dir(spark, "skipped_files"))
+    return archive.check_insights(rows)
+
+
 def feed_fetch(spark: SparkSession, base_dir: str, fetched_at=None, known_dir: str | None = None, fetcher=feeds.http_fetcher) -> DataFrame:
     """Fetch every registered feed once; one row per feed with body or error.
 
