@@ -24,7 +24,7 @@ from wirewatch.plans import (
 from wirewatch.session import store_table, work_dir
 from wirewatch.sinks import files, tables
 from wirewatch.sources import feeds
-from wirewatch.sources.tables import read_days, read_table, table_path
+from wirewatch.sources.tables import latest_day, read_days, read_table, table_path
 from wirewatch.streaming import jobs as stream_jobs
 
 
@@ -60,15 +60,16 @@ def daily_window_read(spark: SparkSession, base_dir: str, as_of=None, days: int
                       skipped_dir: str | None = None) -> DataFrame:
     """Stored daily rows of collection days as_of - days .. as_of; unreadable days are skipped and listed."""
     rows, skipped = read_days(spark, table_path(base_dir, "daily_articles"), schemas.DAILY_ARTICLES, as_of, days)
-    tables.replace_table(skipped, skipped_dir or work_dir(spark, "skipped_days"))
+    if skipped_dir or not skipped.isEmpty():
+        tables.replace_table(skipped, skipped_dir or work_dir(spark, "skipped_days"))
     return rows
 
 
 def weekly_report(spark: SparkSession, base_dir: str, as_of=None, days: int = reports.REPORT_DAYS,
                   out_dir: str | None = None, skipped_dir: str | None = None) -> DataFrame:
     """Consolidate the stored daily articles into a weekly report and store it; unreadable days are skipped and listed."""
+    as_of = as_of or latest_day(spark, table_path(base_dir, "daily_articles"), schemas.DAILY_ARTICLES)
     daily = daily_window_read(spark, base_dir, as_of, days, skipped_dir)
-    as_of = as_of or reports.latest_collected_date(daily)
     return tables.write_reports(reports.weekly_report(daily, as_of, days), out_dir or work_dir(spark, "reports"))
 
 

@@ -36,6 +36,15 @@ def _is_sound(spark: SparkSession, file: str) -> bool:
         return False
 
 
+def _tolerant(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true").parquet(path)
+
+
+def latest_day(spark: SparkSession, path: str, schema: StructType, by: str = "collected_date") -> date | None:
+    """The last day of a table that can be read."""
+    return _tolerant(spark, path, schema).agg(F.max(by)).first()[0]
+
+
 def read_days(spark: SparkSession, path: str, schema: StructType, as_of=None, days: int = 7, by: str = "collected_date") -> tuple[DataFrame, DataFrame]:
     """Rows of the days ``as_of`` - ``days`` .. ``as_of`` (default: the last readable one),
     and the files (``by``, file) that kept a day out.
@@ -45,8 +54,8 @@ def read_days(spark: SparkSession, path: str, schema: StructType, as_of=None, da
     a file is sound if all rows that its footer states can be read. Other days are never
     opened. A table without day folders is read as it is."""
     table = spark.read.schema(schema).parquet(path)
-    tolerant = spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true").parquet(path)
-    as_of = as_of or tolerant.agg(F.max(by)).first()[0]
+    tolerant = _tolerant(spark, path, schema)
+    as_of = as_of or latest_day(spark, path, schema, by)
     if as_of is None:
         return table, spark.createDataFrame([], f"{by} date, file string")
     in_window = F.col(by).between(F.date_sub(F.lit(as_of), days), F.lit(as_of))
