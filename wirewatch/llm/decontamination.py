@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -35,16 +34,22 @@ MATCHES = ArrayType(
 )
 
 
-@cache
+# The map below, once built. A cached function could not be sent to executors that lack this package.
+_FOLD: list[np.ndarray] = []
+
+
 def _fold_table() -> np.ndarray:
     """Code point map for matching: lower case; punctuation, symbols, controls and white space to space."""
+    if _FOLD:
+        return _FOLD[0]
     table = np.arange(0x110000, dtype=np.uint32)
-    for code in range(0x110000):
+    for code in (*range(0x20000), *range(0xE0000, 0xE0200)):  # the planes between hold ideographs only
         char = chr(code)
         if unicodedata.category(char) in ("Cc", "Cf") or unicodedata.category(char)[0] in "PSZ":
             table[code] = 32
         elif len(lower := char.lower()) == 1:
             table[code] = ord(lower)
+    _FOLD.append(table)
     return table
 
 
