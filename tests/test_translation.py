@@ -1,9 +1,12 @@
-"""The lexicon translator, graded on pairs that it did not learn from."""
+"""The phrase translator, graded on pairs that it did not learn from and on a few invented ones."""
 
 import re
 from collections import Counter
 
+import pytest
+
 from wirewatch import jobs
+from wirewatch.operators.translation import PhraseTranslator, find_phrases, segments, train_translator
 from wirewatch.sources.tables import read_table
 
 
@@ -27,4 +30,47 @@ def test_translation_of_unseen_pairs(spark, data_dir):
         a, b = words(translated), words(r.en)
         if words(r.ko) and b:
             scores.append(2 * (a & b).total() / (a.total() + b.total()))
-    assert sum(scores) / len(scores) >= 0.8
+    assert sum(scores) / len(scores) >= 0.94  # word by word it is 0.935
+
+
+@pytest.fixture(scope="module")
+def invented_pairs(spark):
+    """Made up for the test: three-word sentences in which two words always form the name of an office."""
+    verbs = {"조사했다": "investigated", "발표했다": "announced", "경고했다": "warned", "확인했다": "confirmed"}
+    things = {"은행": "bank", "병원": "hospital", "대학": "university", "기업": "company", "정보": "data"}
+    pairs = [
+        (f"{k} 정보 보호원 {v}", f"{things[k]} Data Office {verbs[v]}")
+        for k in things for v in verbs
+    ] + [(f"{k} {v}", f"{things[k]} {verbs[v]}") for k in things for v in verbs] * 3 + [("은행", None), (None, "bank"), ("", "")]
+    return spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "pair_id long, ko string, en string")
+
+
+def test_words_that_keep_together_form_phrases(spark, invented_pairs):
+    found = {r.ko for r in find_phrases(invented_pairs).collect()}
+    assert "정보 보호원" in found
+    assert not found & {"은행 정보", "보호원 경고했다", "은행 경고했다"}
+    assert segments("새 정보 보호원, 정보", {"정보 보호원"}) == [(0, 1), (2, 8), (10, 12)]
+    assert segments("정보, 보호원", {"정보 보호원"}) == [(0, 2), (4, 7)]
+
+
+def test_phrases_are_translated_as_one(spark, invented_pairs):
+    texts = [
+        "은행 정보 보호원 경고했다", "은행\u3000 정보\n보호원 경고했다 ", "정보 확인했다", "대학 CVE-2026-1234 확인했다 10.0.0.7", "모르는 은행", "", " ", None,
+        "병원 " * 30_000,
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)) + [(99, "정보 확인했다")], "n int, ko string")
+    done = PhraseTranslator(train_translator(invented_pairs)).results(rows, "ko", "en")
+    got = {r.n: r.en for r in done.collect()}
+    assert got[0] == got[1] == "Bank Data Office warned"
+    assert got[2] == got[99] == "Data confirmed"
+    assert got[3] == "University CVE-2026-1234 confirmed 10.0.0.7"
+    assert got[4] == "모르는 bank"
+    assert got[5] == got[6] == got[7] == ""
+    assert got[8].lower().split() == ["hospital"] * 30_000
+
+
+def test_nothing_to_learn_from(spark, invented_pairs):
+    table = train_translator(invented_pairs.limit(0))
+    assert table.count() == 0
+    rows = spark.createDataFrame([(1, "은행 10")], "n int, ko string")
+    assert PhraseTranslator(table).results(rows, "ko", "en").first().en == "은행 10"

@@ -538,7 +538,7 @@ def _translator(spark, base_dir):
         pairs = read_table(spark, base_dir, "translations").where("pair_id % 2 = 0")
         return translation.train_translator(pairs)
 
-    return translation.LexiconTranslator(tables.stored_model(spark, "translator", [table_path(base_dir, "translations")], train))
+    return translation.PhraseTranslator(tables.stored_model(spark, "phrases", [table_path(base_dir, "translations")], train))
 
 
 def term_glossary(spark: SparkSession, base_dir: str, glossary_dir: str | None = None) -> DataFrame:
