@@ -19,7 +19,8 @@ from wirewatch import schemas
 from wirewatch.functions import dates, text, urls
 from wirewatch.operators import glossary, language, models, translation
 from wirewatch.plans import (
-    archive, briefs, chapters, collection, feed_analytics, feed_health, insights, keyword_analytics, reports, store_analytics, trends,
+    archive, briefs, chapters, collection, feed_analytics, feed_health, feed_selection as selection, insights, keyword_analytics, reports, search,
+    store_analytics, trends,
 )
 from wirewatch.session import store_table, work_dir
 from wirewatch.sinks import files, tables
@@ -145,6 +146,11 @@ def _reports(spark, base_dir):
     return read_table(spark, base_dir, "weekly_reports")
 
 
+def feed_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feeds ranked by the relevant articles that each adds to those before it."""
+    return selection.feed_selection(_entries(spark, base_dir), _keywords(spark, base_dir))
+
+
 def feed_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of feeds listing the same links, with Jaccard similarity."""
     return feed_analytics.feed_overlap(_entries(spark, base_dir))
@@ -690,6 +696,13 @@ def unified_store(spark: SparkSession, base_dir: str, store_dir: str | None = No
     return merged.drop("rank", "file_id", "row_no")
 
 
+def archive_search(spark: SparkSession, base_dir: str, most: int = 10, index_dir: str | None = None) -> DataFrame:
+    """Add the stored articles to the search index and return the best matches for every keyword."""
+    index = index_dir or work_dir(spark, "search_index")
+    search.add_articles(_daily(spark, base_dir), index)
+    return search.search(spark, index, _keywords(spark, base_dir), "keyword_id", "keyword", most)
+
+
 def story_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries grouped into stories by shared link or title, transitively."""
     return feed_analytics.story_clusters(_entries(spark, base_dir))

@@ -7,6 +7,7 @@ silently, and so Parquet scans prune to the columns a job asks for.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     IntegerType,
@@ -110,3 +111,9 @@ TABLES = {
     "report_langs": REPORT_LANGS,
     "translations": TRANSLATIONS,
 }
+
+# The word index over articles: a row per document and word, and one without a word per document.
+SEARCH_INDEX = _schema(
+    ("word", StringType()), ("doc", BinaryType()), ("times", LongType()), ("length", LongType()),
+    ("title", StringType()), ("link", StringType()), ("folder", IntegerType()),
+)
