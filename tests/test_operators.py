@@ -105,6 +105,20 @@ def test_similar_pairs_exact_and_complete(spark):
         assert np.isclose(s, len(set(dict(sets)[a]) & set(dict(sets)[b])) / len(set(dict(sets)[a]) | set(dict(sets)[b])))
 
 
+def test_similar_pairs_finds_sets_that_differ_in_a_word(spark):
+    rnd = random.Random(5)
+    vocab = [f"w{i}" for i in range(400)]
+    sets, expected = [], set()
+    for i in range(300):
+        words = rnd.sample(vocab, 11)
+        sets += [(2 * i, sorted(words[:10])), (2 * i + 1, sorted(words[1:]))]
+        expected.add((2 * i, 2 * i + 1))
+    df = spark.createDataFrame(sets, "id int, w array<string>")
+    found = [(r.a, r.b) for r in similar_pairs(df, "id", "w", 0.7).collect()]
+    assert len(found) == len(set(found)) and set(found) <= expected
+    assert len(found) >= 0.95 * len(expected)
+
+
 def test_url_host_takes_first_scheme_separator(spark):
     from wirewatch.functions.urls import url_host
 

@@ -303,10 +303,13 @@ def near_duplicate_titles(entries: DataFrame, min_similarity: float = 0.7, min_w
         (F.col("w")[0] != "") & (F.size("w") >= min_words)
     ).select("link", F.array_sort(F.array_distinct("w")).alias("w"))
     links = store_table(words.withColumn("set_key", F.sha2(F.to_json("w"), 256)), "title-words")
-    sets = links.groupBy("set_key").agg(F.first("w").alias("w"))
+    sets = links.groupBy("set_key").agg(F.first("w").alias("w"), F.count(F.lit(1)).alias("links"))
     near = similar_pairs(sets, "set_key", "w", min_similarity)
-    same = sets.select(F.col("set_key").alias("a"), F.col("set_key").alias("b"), F.lit(1.0).alias("similarity"))
+    shared = sets.where("links > 1")
+    same = shared.select(F.col("set_key").alias("a"), F.col("set_key").alias("b"), F.lit(1.0).alias("similarity"))
     either_way = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity")).unionByName(same)
+    # Stored, so that Spark knows its size: where few titles are alike, the links need no shuffle.
+    either_way = store_table(either_way, "similar-titles")
     left = links.select(F.col("set_key").alias("a"), F.col("link").alias("link_a"))
     right = links.select(F.col("set_key").alias("b"), F.col("link").alias("link_b"))
     pairs = either_way.join(left, "a").join(right, "b").where(F.col("link_a") < F.col("link_b"))
