@@ -5,7 +5,10 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from wirewatch import jobs
+from wirewatch.operators import translation
 from wirewatch.operators.translation import PhraseTranslator, find_phrases, segments, train_translator
 from wirewatch.sources.tables import read_table
 
@@ -74,3 +77,17 @@ def test_nothing_to_learn_from(spark, invented_pairs):
     assert table.count() == 0
     rows = spark.createDataFrame([(1, "은행 10")], "n int, ko string")
     assert PhraseTranslator(table).results(rows, "ko", "en").first().en == "은행 10"
+
+
+def test_training_stores_no_row_per_pair_of_words(spark, invented_pairs, monkeypatch):
+    sizes, store = {}, translation.store_table
+
+    def counted(df, name):
+        kept = store(df, name)
+        sizes[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(translation, "store_table", counted)
+    copies = spark.range(20).crossJoin(invented_pairs).withColumn("pair_id", F.col("id") * 1000 + F.col("pair_id")).drop("id")
+    assert train_translator(copies, rounds=2).count() > 0
+    assert max(sizes.values()) <= copies.count(), sizes
