@@ -8,6 +8,7 @@ import re
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from wirewatch.llm import filter_audit, personal_data, spelling
 
@@ -68,6 +69,22 @@ def test_trees_pick_lookalikes_and_leave_other_numbers(spark):
     assert not any(spans[i] for i in range(300, 600))
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    # Phone numbers made up for the test, half of them without their plus sign.
+    sign = F.when(F.col("id") % 2 == 0, "+").otherwise("")
+    docs = spark.range(90_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("Call "), sign, F.lit("82 2 555 "), F.col("id") + 10_000).alias("text"))
+    learnt = []
+    fit = personal_data.GBTClassifier.fit
+
+    def counted(self, rows, *args):
+        learnt.append(rows.agg(F.sum("_n") if "_n" in rows.columns else F.count("*")).first()[0])
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", counted)
+    assert personal_data.personal_data(docs).count() == 90_000
+    assert 59_000 < learnt[0] < 61_000  # two thirds; the others set the thresholds
+
+
 def test_personal_data_of_an_empty_table_and_repeated_ids(spark):
     docs = table(spark, ["mail x@y.de", None])
     assert personal_data.list_personal_data(docs.limit(0)).count() == 0

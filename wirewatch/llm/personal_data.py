@@ -34,8 +34,7 @@ WIDE = {
 }
 KINDS = [*STRICT, *WIDE]
 LEAST_DIGITS = 7  # of a numeric candidate
-MAX_LABELLED = 50_000  # candidates used for training, chosen by a hash of their place
-MAX_CUES = 1_000  # context words, most frequent first
+LEAST_IN_LEAF = 10  # candidates that a leaf of a tree holds
 CUE_COUNT = 20  # candidates that a context word must precede
 PRECISION = 0.95  # share of confirmed candidates above a generator's threshold
 _CONTEXT = 24
@@ -101,7 +100,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
     return placed.select("doc_id", "_row", "kind", "start", "end", "hit", "before", F.coalesce(overlaps, F.lit(False)).alias("confirmed"))
 
 
-def _features(cue: Column) -> Column:
+def _figures(cue: Column) -> Column:
     """Format and context of a candidate as numbers."""
     hit = F.col("hit")
     count = lambda pattern: F.regexp_count(hit, F.lit(pattern))
@@ -112,29 +111,35 @@ def _features(cue: Column) -> Column:
         count(r"\x20"), count("[.]"), count("-"), count("[()]"), count("/"), F.size(F.array_distinct(F.split(hit, ""))),
         before.rlike(r"[\p{L}:]\x20?$").cast("int"), before.rlike(r"[\p{N}\p{Sc}]\x20?$").cast("int"), cue,
     ]
-    return array_to_vector(F.array(*[F.coalesce(f.cast("double"), F.lit(0.0)) for f in figures]))
+    return F.array(*[F.coalesce(f.cast("double"), F.lit(0.0)) for f in figures])
 
 
-def _with_scores(found: DataFrame, max_labelled: int) -> DataFrame:
-    """Add ``picked``: whether the trees select a candidate that no strict match overlaps."""
-    candidates = found.where(F.col("kind") >= len(STRICT))
-    place = F.xxhash64("doc_id", "kind", "start")
-    sample = store_table(candidates.orderBy(place, "doc_id", "start").limit(max_labelled).withColumn("_spare", F.pmod(place, F.lit(3)) == 0), "candidates")
-    classes = {r.confirmed for r in sample.where("not _spare").select("confirmed").distinct().collect()}
-    if len(classes) < 2:
-        return found.withColumn("picked", F.lit(False))
+def _with_scores(found: DataFrame) -> DataFrame:
+    """Add ``picked``: whether the trees select a candidate that no strict match overlaps.
+
+    The trees learn from two thirds of all candidates; the others set the thresholds.
+    Candidates with equal features are one row with their number as its weight."""
+    spare = F.pmod(F.xxhash64("doc_id", "kind", "start"), F.lit(3)) == 0
+    candidates = found.where(F.col("kind") >= len(STRICT)).withColumn("_spare", spare)
     word = F.regexp_extract("before", r"(\p{L}+)[^\p{L}]*$", 1)
-    cues = sample.where("not _spare").groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("confirmed").cast("int")).alias("cue"))
-    cues = store_table(cues.where(F.col("n") >= CUE_COUNT).orderBy(F.desc("n"), "word").limit(MAX_CUES).select("word", "cue"), "cue-words")
-    described = lambda rows: rows.join(F.broadcast(cues), word == F.col("word"), "left").withColumn("_features", _features(F.coalesce("cue", F.lit(0.5)))).drop("word", "cue")
+    cues = candidates.where("not _spare").groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("confirmed").cast("int")).alias("cue"))
+    cues = store_table(cues.where(F.col("n") >= CUE_COUNT).select("word", "cue"), "cue-words")
+    described = lambda rows: rows.join(cues, word == F.col("word"), "left").withColumn("_figures", _figures(F.coalesce("cue", F.lit(0.5)))).drop("word", "cue")
 
-    training = store_table(described(sample).select("kind", "_spare", "_features", F.col("confirmed").cast("double").alias("_label")), "candidate-features")
-    learner = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=20, maxDepth=3, stepSize=0.3, minInstancesPerNode=10, seed=7)
-    trees = learner.fit(training.where("not _spare").coalesce(4))
+    alike = described(candidates).groupBy("kind", "_spare", "_figures", F.col("confirmed").cast("double").alias("_label")).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    training = store_table(alike.withColumn("_features", array_to_vector("_figures")).drop("_figures"), "candidate-features")
+    classes = {r._label: r.n for r in training.where("not _spare").groupBy("_label").agg(F.sum("_n").alias("n")).collect()}
+    if len(classes) < 2:
+        return found.withColumn("picked", F.lit(False))
+    learner = GBTClassifier(
+        featuresCol="_features", labelCol="_label", weightCol="_n", maxIter=20, maxDepth=3, stepSize=0.3, seed=7,
+        minWeightFractionPerNode=min(LEAST_IN_LEAF / sum(classes.values()), 0.49),
+    )
+    trees = learner.fit(training.where("not _spare"))
     trees.setProbabilityCol("_p").setRawPredictionCol("_raw").setPredictionCol("_class")
     score = F.floor(vector_to_array("_p")[1] * 1000)
     # At most 1,001 scores per generator.
-    levels = trees.transform(training.where("_spare")).groupBy("kind", score.alias("score")).agg(F.count(F.lit(1)).alias("n"), F.sum("_label").alias("right")).collect()
+    levels = trees.transform(training.where("_spare")).groupBy("kind", score.alias("score")).agg(F.sum("_n").alias("n"), F.sum(F.col("_label") * F.col("_n")).alias("right")).collect()
     threshold = F.lit(None).cast("long")
     for kind in range(len(STRICT), len(KINDS)):
         n = right = 0
@@ -145,22 +150,22 @@ def _with_scores(found: DataFrame, max_labelled: int) -> DataFrame:
                 best = level.score
         if best is not None:
             threshold = F.when(F.col("kind") == kind, F.lit(best)).otherwise(threshold)
-    chosen = trees.transform(described(found)).withColumn("picked", F.coalesce(score >= threshold, F.lit(False)) & ~F.col("confirmed"))
+    chosen = trees.transform(described(found).withColumn("_features", array_to_vector("_figures"))).withColumn("picked", F.coalesce(score >= threshold, F.lit(False)) & ~F.col("confirmed"))
     return chosen.select(*found.columns, "picked")
 
 
-def personal_data(documents: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def personal_data(documents: DataFrame) -> DataFrame:
     """All personal data of every text: doc_id and spans, an array of (start, kind, end).
 
     Places are code points, the end exclusive; ``kind`` is an index into ``KINDS``.
     Spans are sorted by start, then kind, and may overlap. There is one row per document;
     a NULL or empty text has no spans, and rows that repeat a doc_id stay apart. The
-    trees learn from at most ``max_labelled`` candidates of the table itself; without
-    both confirmed and other ones among these, only strict matches are reported."""
+    trees learn from the candidates of the table itself; without both confirmed and
+    other ones among these, only strict matches are reported."""
     found = store_table(_candidates(documents), "personal-data")
     keep = (F.col("kind") < len(STRICT)) | F.col("picked")
     spans = F.array_sort(F.collect_list(F.when(keep, F.struct("start", "kind", "end"))))
-    return _with_scores(found, max_labelled).groupBy("_row").agg(F.first("doc_id").alias("doc_id"), spans.alias("spans")).drop("_row")
+    return _with_scores(found).groupBy("_row").agg(F.first("doc_id").alias("doc_id"), spans.alias("spans")).drop("_row")
 
 
 def list_personal_data(documents: DataFrame) -> DataFrame:
