@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wirewatch import jobs
 from wirewatch.operators import translation
-from wirewatch.operators.translation import PhraseTranslator, find_phrases, segments, train_translator
+from wirewatch.operators.translation import PhraseTranslator, find_phrases, segments, train_translator, with_entries
 from wirewatch.sources.tables import read_table
 
 
@@ -91,3 +91,10 @@ def test_training_stores_no_row_per_pair_of_words(spark, invented_pairs, monkeyp
     copies = spark.range(20).crossJoin(invented_pairs).withColumn("pair_id", F.col("id") * 1000 + F.col("pair_id")).drop("id")
     assert train_translator(copies, rounds=2).count() > 0
     assert max(sizes.values()) <= copies.count(), sizes
+
+
+def test_texts_of_one_file_are_looked_up_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(translation, "korean_runs", lambda _: F.array(F.spark_partition_id().cast("string")))
+    table = spark.range(8).select(F.col("id").cast("string").alias("ko"))
+    texts = spark.range(200).coalesce(1).select(F.col("id").cast("string").alias("body"))
+    assert with_entries(texts, "body", table, "task").select("task").distinct().count() > 1
