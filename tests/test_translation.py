@@ -93,6 +93,44 @@ def test_training_stores_no_row_per_pair_of_words(spark, invented_pairs, monkeyp
     assert max(sizes.values()) <= copies.count(), sizes
 
 
+def nearest_above(plan, node, kinds):
+    """The first operator of these kinds that takes the rows of ``node``."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if node in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    inner = depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < inner:
+            inner = depth(line)
+            found = [k for k in kinds if k in line]
+            if found:
+                return found[0]
+
+
+def test_a_large_vocabulary_is_learned_without_shuffling_pairs_of_words(spark, invented_pairs, monkeypatch):
+    fits, store = [], translation.store_table
+
+    def kept(df, name):
+        stored = store(df, name)
+        if name == "word-fit":
+            fits.append((df._jdf.queryExecution().executedPlan().toString(), stored))
+        return stored
+
+    monkeypatch.setattr(translation, "store_table", kept)
+    train_translator(invented_pairs, rounds=3)
+    small = {(r.ko, r.en): r.mass for r in fits.pop()[1].collect()}
+    fits.clear()
+    monkeypatch.setattr(translation, "BROADCAST_FIT", 0, raising=False)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        train_translator(invented_pairs, rounds=3)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {nearest_above(plan, "Generate explode(ko", ["Aggregate", "Exchange"]) for plan, _ in fits} == {"Aggregate"}
+    assert {(r.ko, r.en): r.mass for r in fits[-1][1].collect()} == pytest.approx(small)
+
+
 def test_texts_of_one_file_are_looked_up_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(translation, "korean_runs", lambda _: F.array(F.spark_partition_id().cast("string")))
     table = spark.range(8).select(F.col("id").cast("string").alias("ko"))
