@@ -131,6 +131,38 @@ def test_a_large_vocabulary_is_learned_without_shuffling_pairs_of_words(spark, i
     assert {(r.ko, r.en): r.mass for r in fits[-1][1].collect()} == pytest.approx(small)
 
 
+def test_rounds_of_learning_shuffle_nothing(spark, invented_pairs, monkeypatch):
+    fits, store = [], translation.store_table
+
+    def kept(df, name):
+        stored = store(df, name)
+        if name == "word-fit":
+            fits.append((df._jdf.queryExecution().executedPlan().toString(), stored))
+        return stored
+
+    monkeypatch.setattr(translation, "store_table", kept)
+    texts = invented_pairs.where("ko != '' AND en IS NOT NULL")
+    # A word that stands twice in a text, and more texts than are weighed at once.
+    monkeypatch.setattr(translation, "BLOCK", 7)
+    texts = texts.withColumn("en", F.when(F.col("pair_id") % 3 == 0, F.concat("en", F.lit(" bank bank"))).otherwise(F.col("en")))
+    table = {r.ko: r for r in train_translator(texts, rounds=4).collect()}
+    assert len(fits) == 1
+    in_tasks = {(r.ko, r.en): (r.mass, r.p) for r in fits.pop()[1].collect()}
+    for broadcast in (0, 500_000):
+        fits.clear()
+        monkeypatch.setattr(translation, "TASK_LINKS", 50)
+        monkeypatch.setattr(translation, "BROADCAST_FIT", broadcast)
+        assert {r.ko: r for r in train_translator(texts, rounds=4).collect()}.keys() == table.keys()
+        # Frequent words are learned by many tasks, with the same result.
+        assert len(fits) == 5
+        few, many = fits[0][1], fits[-1][1]
+        assert few.count() and many.count()
+        assert {nearest_above(plan, "Generate explode(ko", ["Aggregate", "Exchange"]) for plan, _ in fits[1:]} == {"Aggregate"}
+        got = {(r.ko, r.en): (r.mass, r.p) for r in few.unionByName(many).collect()}
+        assert got.keys() == in_tasks.keys()
+        assert all(got[k] == pytest.approx(in_tasks[k]) for k in got)
+
+
 def test_texts_of_one_file_are_looked_up_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(translation, "korean_runs", lambda _: F.array(F.spark_partition_id().cast("string")))
     table = spark.range(8).select(F.col("id").cast("string").alias("ko"))
