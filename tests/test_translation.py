@@ -148,6 +148,10 @@ def test_rounds_of_learning_shuffle_nothing(spark, invented_pairs, monkeypatch):
     table = {r.ko: r for r in train_translator(texts, rounds=4).collect()}
     assert len(fits) == 1
     in_tasks = {(r.ko, r.en): (r.mass, r.p) for r in fits.pop()[1].collect()}
+    train_translator(texts.withColumn("pair_id", F.lit(None).cast("long")), rounds=4)
+    without_ids = {(r.ko, r.en): (r.mass, r.p) for r in fits.pop()[1].collect()}
+    assert without_ids.keys() == in_tasks.keys()
+    assert all(without_ids[k] == pytest.approx(in_tasks[k]) for k in in_tasks)
     for broadcast in (0, 500_000):
         fits.clear()
         monkeypatch.setattr(translation, "TASK_LINKS", 50)
